@@ -14,7 +14,7 @@ def parse_day_first(col: str | Column) -> Column:
     """Day-first text to a date; blank text or a day that does not exist gives null."""
     c = F.trim(F.col(col) if isinstance(col, str) else col)
     well_formed = c.rlike(r"^[0-9]{1,2}([/-])[0-9]{1,2}\1[0-9]{4}$")
-    parsed = F.coalesce(*[F.try_to_date(c, F.lit(fmt)) for fmt in DAY_FIRST_FORMATS])
+    parsed = F.coalesce(*[F.try_to_date(c, fmt) for fmt in DAY_FIRST_FORMATS])
     return F.when(well_formed, parsed)
 
 
