@@ -65,6 +65,23 @@ SCHEMAS: dict[str, str] = {
 
 TABLE_NAMES: tuple[str, ...] = tuple(SCHEMAS)
 
+
+def columns_of(name: str) -> list[tuple[str, str]]:
+    """(column, lower-case Spark SQL type) pairs of table ``name``, in order."""
+    out, depth, current = [], 0, ""
+    for ch in SCHEMAS[name] + ",":
+        if ch == "(":
+            depth += 1
+        elif ch == ")":
+            depth -= 1
+        if ch == "," and depth == 0:
+            column, kind = current.strip().split(" ", 1)
+            out.append((column, kind.strip().lower()))
+            current = ""
+        else:
+            current += ch
+    return out
+
 RETAIL_TABLES: tuple[str, ...] = (
     "shops", "staff", "products", "stock_levels", "customers", "shop_orders", "order_lines",
 )
