@@ -1,22 +1,34 @@
 """Reference SQL for the analyses, written for DuckDB over the same tables.
 
-Each ``sql/<name>.sql`` file states independently what analysis ``name``
-returns, with the tables registered as views under their own names.  A file
-whose first line is ``-- ordered`` also fixes the row order.
+Each ``sql/<name>.sql`` file beside a job's module states independently what
+job ``name`` returns, with the tables registered as views under their own
+names.  A file whose first line is ``-- ordered`` also fixes the row order.
 """
 
 from __future__ import annotations
 
 from importlib import resources
 
+PACKAGES = ("tillroll.plans", "tillroll.streaming")
+
+
+def _files():
+    for package in PACKAGES:
+        folder = resources.files(package) / "sql"
+        for p in folder.iterdir():
+            if p.name.endswith(".sql"):
+                yield p.name[:-4], p
+
 
 def sql_names() -> list[str]:
-    folder = resources.files("tillroll.plans") / "sql"
-    return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))
+    return sorted(name for name, _ in _files())
 
 
 def sql_text(name: str) -> str:
-    return (resources.files("tillroll.plans") / "sql" / f"{name}.sql").read_text()
+    for n, p in _files():
+        if n == name:
+            return p.read_text()
+    raise KeyError(name)
 
 
 def is_ordered(name: str) -> bool:
