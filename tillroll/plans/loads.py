@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,37 +84,43 @@ def retail_tables_load(spark: SparkSession, root: str, target: str | None = None
     """
     t = Tables(spark, root)
     target = target or new_run_dir(spark, "retail_tables_load")
-    summaries = []
+    summaries, kept = [], []
     for name in RETAIL_TABLES:
         raw = t.read(name)
         columns = raw.columns
-        distinct = raw.distinct()
-        flagged, rules = _rules(t, name, distinct)
+        flagged, rules = _rules(t, name, raw.distinct())
         broken = F.filter(
             F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(rule)) for rule, cond in rules]),
             lambda x: x.isNotNull(),
         )
-        flagged = flagged.withColumn("broken_rules", broken)
-        loaded_path = f"{target}/tables/{name}"
-        rejected_path = f"{target}/quarantine/{name}"
-        write_parquet(flagged.filter(F.size("broken_rules") == 0).select(*columns), loaded_path)
+        # The distinct, rule-checked rows are computed once and kept (spilling
+        # to disk as needed) for both outputs and the counts; a lost block is
+        # recomputed from the source.
+        staged = flagged.select(*columns, broken.alias("broken_rules")).persist(
+            StorageLevel.MEMORY_AND_DISK
+        )
+        write_parquet(staged.filter(F.size("broken_rules") == 0).select(*columns), f"{target}/tables/{name}")
         write_parquet(
-            flagged.filter(F.size("broken_rules") > 0).select(
+            staged.filter(F.size("broken_rules") > 0).select(
                 *columns, F.col("broken_rules")[0].alias("rule"), "broken_rules"
             ),
-            rejected_path,
+            f"{target}/quarantine/{name}",
+        )
+        counts = staged.agg(
+            F.count("*").alias("rows_distinct"),
+            F.count_if(F.size("broken_rules") == 0).alias("rows_loaded"),
+            F.count_if(F.size("broken_rules") > 0).alias("rows_rejected"),
         )
-        loaded = spark.read.parquet(loaded_path).agg(F.count("*").alias("rows_loaded"))
-        rejected = spark.read.parquet(rejected_path).agg(F.count("*").alias("rows_rejected"))
-        read = raw.agg(F.count("*").alias("rows_read"))
-        uniq = distinct.agg(F.count("*").alias("rows_distinct"))
         summaries.append(
-            read.crossJoin(uniq).crossJoin(loaded).crossJoin(rejected).select(
+            raw.agg(F.count("*").alias("rows_read")).crossJoin(counts).select(
                 F.lit(name).alias("table_name"), "rows_read", "rows_distinct", "rows_loaded", "rows_rejected"
             )
         )
+        kept.append(staged)
     summary = reduce(DataFrame.unionByName, summaries)
     write_parquet(summary, f"{target}/load_summary")
+    for staged in kept:
+        staged.unpersist()
     return spark.read.parquet(f"{target}/load_summary")
 
 
@@ -133,11 +140,13 @@ def extract_normalize_load(spark: SparkSession, root: str, target: str | None =
     raw = t.store_extract
     write_parquet(column_counts(raw), f"{target}/profile/columns")
     write_parquet(duplicate_counts(raw), f"{target}/profile/duplicates")
-    rows = (
+    write_parquet(
         raw.dropDuplicates(["row_id"])
         .withColumn("order_day", parse_day_first("order_date"))
-        .withColumn("ship_day", parse_day_first("ship_date"))
+        .withColumn("ship_day", parse_day_first("ship_date")),
+        f"{target}/staged",
     )
+    rows = spark.read.parquet(f"{target}/staged")
     write_parquet(
         rows.filter(F.col("order_day").isNull()).drop("order_day", "ship_day")
         .withColumn("rule", F.lit("order_date_parses")),

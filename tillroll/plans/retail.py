@@ -6,9 +6,12 @@
   (rows equal in order_id and line_no are redelivered copies).
 * customers: one row per customer_id (repeated rows are copies).
 
-Joins to the shop list use a broadcast: shops are a fixed, small set.  Joins
-to products and customers are left to adaptive execution, which broadcasts
-them when their measured size is small and otherwise splits hot keys.
+No join here carries a broadcast hint: Spark broadcasts a side only when its
+estimated size is under ``spark.sql.autoBroadcastJoinThreshold``, and
+adaptive execution re-checks that against the measured size at run time.
+The shop list is small, so it is broadcast in practice; products and
+customers are broadcast only while they stay small, and otherwise use a
+sort-merge join whose hot keys adaptive execution splits.
 """
 
 from __future__ import annotations
@@ -36,7 +39,7 @@ def customers_once(t: Tables) -> DataFrame:
 
 
 def shops(t: Tables) -> DataFrame:
-    return F.broadcast(t.shops)
+    return t.shops
 
 
 def sold_lines(t: Tables) -> DataFrame:
