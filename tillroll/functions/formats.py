@@ -22,4 +22,5 @@ def percent_tenths(part: str, whole: str) -> Column:
 def percent_text(part: str, whole: str) -> Column:
     """100 x part / whole with exactly one decimal and a percent sign, e.g. '12.5%'."""
     tenths = percent_tenths(part, whole)
-    return F.format_string("%d.%d%%", F.floor(tenths / 10).cast("long"), (tenths % 10).cast("long"))
+    text = F.format_string("%d.%d%%", F.floor(tenths / 10).cast("long"), (tenths % 10).cast("long"))
+    return F.when(tenths.isNotNull(), text)
