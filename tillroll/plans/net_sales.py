@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.text import full_name
 from tillroll.operators.ranking import ties_at_max, top_k
-from tillroll.plans.retail import current_orders, customers_once, lines_of, shops, sold_lines
+from tillroll.plans.retail import current_orders, customers_once, lines_in_feed, lines_of, shops
 from tillroll.sources.tables import Tables
 
 
@@ -41,8 +41,7 @@ def top_customers_net_spend(spark: SparkSession, root: str, k: int = 5) -> DataF
 def category_best_sellers(spark: SparkSession, root: str) -> DataFrame:
     """Per category the product name with most units; same-name products pooled, ties kept."""
     t = Tables(spark, root)
-    lines = sold_lines(t).join(t.shop_orders.select("order_id"), "order_id", "left_semi")
-    per_product = lines.groupBy("product_id").agg(F.sum("quantity").alias("units"))
+    per_product = lines_in_feed(t).groupBy("product_id").agg(F.sum("quantity").alias("units"))
     per_name = (
         per_product.join(t.products.select("product_id", "category_name", "product_name"), "product_id")
         .groupBy("category_name", "product_name")
@@ -65,7 +64,6 @@ def staff_order_counts(spark: SparkSession, root: str) -> DataFrame:
 def order_units_and_lines(spark: SparkSession, root: str) -> DataFrame:
     """Units and number of sold lines per order present in the feed."""
     t = Tables(spark, root)
-    lines = sold_lines(t).join(t.shop_orders.select("order_id"), "order_id", "left_semi")
-    return lines.groupBy("order_id").agg(
+    return lines_in_feed(t).groupBy("order_id").agg(
         F.sum("quantity").alias("total_units"), F.count("*").alias("line_count")
     )

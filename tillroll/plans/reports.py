@@ -15,6 +15,7 @@ from tillroll.plans.retail import (
     lines_of,
     money,
     paid_orders,
+    lines_in_feed,
     shops,
     sold_lines,
 )
@@ -80,7 +81,7 @@ def customer_order_history(spark: SparkSession, root: str) -> DataFrame:
 def customers_without_orders(spark: SparkSession, root: str) -> DataFrame:
     """Customers whose id is on no order row of any status or version."""
     t = Tables(spark, root)
-    buyers = t.shop_orders.select("customer_id").filter(F.col("customer_id").isNotNull())
+    buyers = t.shop_orders.select("customer_id").filter(F.col("customer_id").isNotNull()).distinct()
     return (
         customers_once(t)
         .join(buyers, "customer_id", "left_anti")
@@ -230,7 +231,7 @@ def category_buyers(spark: SparkSession, root: str, category: str = "Merch") ->
     t = Tables(spark, root)
     products = t.products.filter(F.col("category_name") == category).select("product_id")
     orders_with = t.order_lines.join(products, "product_id", "left_semi").select("order_id")
-    buyers = t.shop_orders.join(orders_with, "order_id", "left_semi").select("customer_id")
+    buyers = t.shop_orders.join(orders_with, "order_id", "left_semi").select("customer_id").distinct()
     return customers_once(t).join(buyers, "customer_id", "left_semi").select(
         "customer_id", "first_name", "last_name"
     )
@@ -258,8 +259,7 @@ def products_never_ordered_not_in(spark: SparkSession, root: str) -> DataFrame:
 def products_above_avg_units(spark: SparkSession, root: str) -> DataFrame:
     """Products whose units sold (any status) exceed the mean over products that sold."""
     t = Tables(spark, root)
-    lines = sold_lines(t).join(t.shop_orders.select("order_id"), "order_id", "left_semi")
-    units = lines.groupBy("product_id").agg(F.sum("quantity").alias("total_units_sold"))
+    units = lines_in_feed(t).groupBy("product_id").agg(F.sum("quantity").alias("total_units_sold"))
     named = units.join(t.products.select("product_id", "product_name"), "product_id").select(
         "product_id", "product_name", "total_units_sold"
     )

@@ -43,8 +43,24 @@ def shops(t: Tables) -> DataFrame:
 
 
 def sold_lines(t: Tables) -> DataFrame:
-    """Distinct order lines with quantity >= 1 (not yet matched to orders)."""
-    return t.order_lines.filter(F.col("quantity") >= 1).dropDuplicates(["order_id", "line_no"])
+    """Distinct order lines with quantity >= 1 (not yet matched to orders).
+
+    Copies are removed on a partitioning by order_id, which also serves a
+    following per-order aggregate or join: one shuffle of the lines, not two.
+    """
+    return (
+        t.order_lines.filter(F.col("quantity") >= 1)
+        .repartition("order_id")
+        .dropDuplicates(["order_id", "line_no"])
+    )
+
+
+def lines_in_feed(t: Tables) -> DataFrame:
+    """Distinct sold lines whose order_id occurs in the order feed (any status or version)."""
+    lines = t.order_lines.filter(F.col("quantity") >= 1)
+    return lines.join(t.shop_orders.select("order_id"), "order_id", "left_semi").dropDuplicates(
+        ["order_id", "line_no"]
+    )
 
 
 def lines_of(orders: DataFrame, t: Tables) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.ranking import ties_at_max
-from tillroll.plans.retail import current_orders, lines_of, paid_orders, sold_lines
+from tillroll.plans.retail import current_orders, lines_in_feed, lines_of, paid_orders, sold_lines
 from tillroll.sources.tables import Tables
 
 
@@ -39,8 +39,9 @@ def units_per_paid_order(spark: SparkSession, root: str) -> DataFrame:
 def orders_per_day(spark: SparkSession, root: str) -> DataFrame:
     """Current orders of any status per calendar day."""
     t = Tables(spark, root)
+    # current orders hold one row per order_id, so a row count is a distinct count
     return current_orders(t).groupBy(F.to_date("order_datetime").alias("order_date")).agg(
-        F.count_distinct("order_id").alias("orders_count")
+        F.count("*").alias("orders_count")
     )
 
 
@@ -50,15 +51,11 @@ def avg_basket_size(spark: SparkSession, root: str) -> DataFrame:
     return _paid_order_units(t).agg(F.avg("total_items").cast("double").alias("avg_items"))
 
 
-def _lines_in_feed(t: Tables) -> DataFrame:
-    return sold_lines(t).join(t.shop_orders.select("order_id"), "order_id", "left_semi")
-
-
 def units_per_product(spark: SparkSession, root: str) -> DataFrame:
     """Units sold per product over orders of any status, highest first."""
     t = Tables(spark, root)
     return (
-        _lines_in_feed(t)
+        lines_in_feed(t)
         .groupBy("product_id")
         .agg(F.sum("quantity").alias("total_units"))
         .orderBy(F.col("total_units").desc(), "product_id")
