@@ -8,6 +8,7 @@ session's shared work area) and returns what it wrote, read back.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark import StorageLevel
@@ -24,6 +25,9 @@ from tillroll.sources.files import VersionedTable, read_csv, write_csv, write_pa
 from tillroll.sources.storage import new_run_dir
 from tillroll.sources.tables import RETAIL_TABLES, SCHEMAS, Tables
 
+# Independent table loads submitted at the same time.
+PARALLEL_LOADS = 4
+
 # Keys that must always be filled, per table.
 REQUIRED_KEYS = {
     "shops": ["store_id"],
@@ -84,8 +88,8 @@ def retail_tables_load(spark: SparkSession, root: str, target: str | None = None
     """
     t = Tables(spark, root)
     target = target or new_run_dir(spark, "retail_tables_load")
-    summaries, kept = [], []
-    for name in RETAIL_TABLES:
+
+    def load_one(name: str) -> DataFrame:
         raw = t.read(name)
         columns = raw.columns
         flagged, rules = _rules(t, name, raw.distinct())
@@ -94,33 +98,44 @@ def retail_tables_load(spark: SparkSession, root: str, target: str | None = None
             lambda x: x.isNotNull(),
         )
         # The distinct, rule-checked rows are computed once and kept (spilling
-        # to disk as needed) for both outputs and the counts; a lost block is
-        # recomputed from the source.
+        # to disk as needed) for both outputs; a lost block is recomputed from
+        # the source.
         staged = flagged.select(*columns, broken.alias("broken_rules")).persist(
             StorageLevel.MEMORY_AND_DISK
         )
-        write_parquet(staged.filter(F.size("broken_rules") == 0).select(*columns), f"{target}/tables/{name}")
-        write_parquet(
-            staged.filter(F.size("broken_rules") > 0).select(
-                *columns, F.col("broken_rules")[0].alias("rule"), "broken_rules"
-            ),
-            f"{target}/quarantine/{name}",
-        )
-        counts = staged.agg(
-            F.count("*").alias("rows_distinct"),
-            F.count_if(F.size("broken_rules") == 0).alias("rows_loaded"),
-            F.count_if(F.size("broken_rules") > 0).alias("rows_rejected"),
+        try:
+            write_parquet(staged.filter(F.size("broken_rules") == 0).select(*columns), f"{target}/tables/{name}")
+            write_parquet(
+                staged.filter(F.size("broken_rules") > 0).select(
+                    *columns, F.col("broken_rules")[0].alias("rule"), "broken_rules"
+                ),
+                f"{target}/quarantine/{name}",
+            )
+        finally:
+            staged.unpersist()
+        loaded = spark.read.parquet(f"{target}/tables/{name}").agg(F.count("*").alias("rows_loaded"))
+        rejected = spark.read.parquet(f"{target}/quarantine/{name}").agg(
+            F.count("*").alias("rows_rejected")
         )
-        summaries.append(
-            raw.agg(F.count("*").alias("rows_read")).crossJoin(counts).select(
-                F.lit(name).alias("table_name"), "rows_read", "rows_distinct", "rows_loaded", "rows_rejected"
+        return (
+            raw.agg(F.count("*").alias("rows_read"))
+            .crossJoin(loaded)
+            .crossJoin(rejected)
+            .select(
+                F.lit(name).alias("table_name"),
+                "rows_read",
+                (F.col("rows_loaded") + F.col("rows_rejected")).alias("rows_distinct"),
+                "rows_loaded",
+                "rows_rejected",
             )
         )
-        kept.append(staged)
+
+    # The tables are independent: their jobs are submitted side by side so the
+    # scheduler can fill the cluster with several small loads at once.
+    with ThreadPoolExecutor(max_workers=PARALLEL_LOADS) as pool:
+        summaries = list(pool.map(load_one, RETAIL_TABLES))
     summary = reduce(DataFrame.unionByName, summaries)
     write_parquet(summary, f"{target}/load_summary")
-    for staged in kept:
-        staged.unpersist()
     return spark.read.parquet(f"{target}/load_summary")
 
 
@@ -180,14 +195,14 @@ def extract_normalize_load(spark: SparkSession, root: str, target: str | None =
         "discount",
         "profit",
     )
-    for name, df in (
-        ("customers", customers),
-        ("products", products),
-        ("orders", orders),
-        ("order_details", details),
-    ):
+    def write_and_export(item: tuple[str, DataFrame]) -> None:
+        name, df = item
         write_parquet(df, f"{target}/tables/{name}")
         write_csv(spark.read.parquet(f"{target}/tables/{name}"), f"{target}/csv/{name}")
+
+    outputs = [("customers", customers), ("products", products), ("orders", orders), ("order_details", details)]
+    with ThreadPoolExecutor(max_workers=PARALLEL_LOADS) as pool:
+        list(pool.map(write_and_export, outputs))
     write_parquet(customer_versions(raw).filter(F.col("n_versions") > 1), f"{target}/conflicts")
     return spark.read.parquet(f"{target}/tables/order_details")
 
