@@ -45,32 +45,22 @@ def shops(t: Tables) -> DataFrame:
 def sold_lines(t: Tables) -> DataFrame:
     """Distinct order lines with quantity >= 1 (not yet matched to orders).
 
-    Copies are removed on a partitioning by order_id, which also serves a
-    following per-order aggregate or join: one shuffle of the lines, not two.
+    Copies are removed first, with Spark's map-side partial aggregation, so
+    even a line redelivered many times is collapsed before any shuffle; the
+    joins that follow then move each line once and stay open to adaptive
+    skew splitting on a busy order.
     """
-    return (
-        t.order_lines.filter(F.col("quantity") >= 1)
-        .repartition("order_id")
-        .dropDuplicates(["order_id", "line_no"])
-    )
+    return t.order_lines.filter(F.col("quantity") >= 1).dropDuplicates(["order_id", "line_no"])
 
 
 def lines_in_feed(t: Tables) -> DataFrame:
     """Distinct sold lines whose order_id occurs in the order feed (any status or version)."""
-    lines = t.order_lines.filter(F.col("quantity") >= 1)
-    return lines.join(t.shop_orders.select("order_id"), "order_id", "left_semi").dropDuplicates(
-        ["order_id", "line_no"]
-    )
+    return sold_lines(t).join(t.shop_orders.select("order_id"), "order_id", "left_semi")
 
 
 def lines_of(orders: DataFrame, t: Tables) -> DataFrame:
-    """Distinct sold lines of the given orders, carrying the order's columns.
-
-    The join comes before removing redelivered copies so both steps share one
-    shuffle on order_id when the join is a sort-merge join.
-    """
-    lines = t.order_lines.filter(F.col("quantity") >= 1)
-    return lines.join(orders, "order_id").dropDuplicates(["order_id", "line_no"])
+    """Distinct sold lines of the given orders, carrying the order's columns."""
+    return sold_lines(t).join(orders, "order_id")
 
 
 def catalogue(t: Tables) -> DataFrame:
