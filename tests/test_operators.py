@@ -118,3 +118,19 @@ def test_latest_version_picks_greatest_version_whatever_the_order(spark):
         [(1, 3, "refunded"), (1, 1, "paid"), (2, 1, "void"), (1, 2, "paid")], "k int, v int, s string"
     )
     assert sorted(map(tuple, latest_version(df, ["k"], "v").collect())) == [(1, 3, "refunded"), (2, 1, "void")]
+
+
+def test_not_in_follows_sql_null_semantics(spark):
+    df = spark.createDataFrame([(1,), (2,), (None,)], "k int")
+    values = spark.createDataFrame([(2,), (3,)], "v int")
+    with_null = spark.createDataFrame([(2,), (None,)], "v int")
+    empty = spark.createDataFrame([], "v int")
+    from tillroll.operators.relational import not_in
+
+    assert [r.k for r in not_in(df, "k", values, "v").collect()] == [1]
+    assert not_in(df, "k", with_null, "v").count() == 0
+    assert sorted((r.k for r in not_in(df, "k", empty, "v").collect()), key=str) == sorted([1, 2, None], key=str)
+    df.createOrReplaceTempView("not_in_rows")
+    values.createOrReplaceTempView("not_in_values")
+    sql = spark.sql("SELECT k FROM not_in_rows WHERE k NOT IN (SELECT v FROM not_in_values)")
+    assert [r.k for r in sql.collect()] == [1]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.text import equals_ignore_case, full_name
 from tillroll.operators.ranking import first_per_group, ties_at_max
+from tillroll.operators.relational import not_in
 from tillroll.plans.retail import (
     catalogue,
     current_orders,
@@ -240,7 +241,8 @@ def category_buyers(spark: SparkSession, root: str, category: str = "Merch") ->
 def products_never_ordered(spark: SparkSession, root: str) -> DataFrame:
     """Catalogue products on no order line (any quantity, order present or not)."""
     t = Tables(spark, root)
-    return t.products.join(t.order_lines.select("product_id"), "product_id", "left_anti").select(
+    sold = t.order_lines.select("product_id").distinct()
+    return t.products.join(sold, "product_id", "left_anti").select(
         "product_id", "product_name", "list_price"
     )
 
@@ -248,12 +250,8 @@ def products_never_ordered(spark: SparkSession, root: str) -> DataFrame:
 def products_never_ordered_not_in(spark: SparkSession, root: str) -> DataFrame:
     """The same question written with NOT IN: one null product id on a line empties it."""
     t = Tables(spark, root)
-    return spark.sql(
-        "SELECT product_id, product_name, list_price FROM {products} "
-        "WHERE product_id NOT IN (SELECT product_id FROM {lines})",
-        products=t.products,
-        lines=t.order_lines,
-    )
+    products = t.products.select("product_id", "product_name", "list_price")
+    return not_in(products, "product_id", t.order_lines, "product_id")
 
 
 def products_above_avg_units(spark: SparkSession, root: str) -> DataFrame:
