@@ -31,8 +31,7 @@ def work_area(spark: SparkSession) -> str:
         )
     local = tempfile.mkdtemp(prefix="tillroll-")
     spark.sparkContext.setCheckpointDir(local)
-    spark.conf.set("spark.checkpoint.dir", local)
-    return local
+    return spark.sparkContext._jsc.sc().getCheckpointDir().get().rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
@@ -52,6 +51,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs_and_path(spark, path)
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isFile())
+
+
 def write_new_text(spark: SparkSession, path: str, text: str) -> bool:
     """Publish a small text file atomically: write a sibling, then rename.
 
