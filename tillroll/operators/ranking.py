@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.sources.storage import work_area
+
 
 def first_per_group(
     df: DataFrame, group: Sequence[str], order: Sequence[Column]
@@ -83,10 +85,14 @@ def consecutive_ids(
 ) -> DataFrame:
     """Number rows start, start+1, ... with no gaps in the order of ``order``.
 
-    ``order`` must be non-null and unique per row (end it with a key).  Runs
-    three small jobs when called: a count, a bounded sample for bucket
-    boundaries and one count per bucket.
+    ``order`` must be non-null and unique per row (end it with a key).  The
+    input is checkpointed first (to the shared checkpoint folder), so the
+    count, the bounded sample for bucket boundaries, the count per bucket and
+    the numbering all read the same stored rows instead of recomputing the
+    input, and cannot disagree about it.
     """
+    work_area(df.sparkSession)
+    df = df.checkpoint()
     desc = list(descending) if descending is not None else [False] * len(order)
     n = df.count()
     n_buckets = max(1, min(max_buckets, math.ceil(n / rows_per_bucket)))
