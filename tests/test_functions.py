@@ -3,8 +3,6 @@
 import datetime as dt
 from decimal import ROUND_HALF_UP, Decimal
 
-from pyspark.sql import functions as F
-
 from tillroll.functions.dates import decode_date_time, hhmm_minutes, parse_day_first
 from tillroll.functions.formats import percent_text
 from tillroll.functions.text import contains_ignore_case, display_name, full_name

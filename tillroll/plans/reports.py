@@ -12,7 +12,6 @@ from tillroll.plans.retail import (
     catalogue,
     current_orders,
     customers_once,
-    existing_customer_orders,
     lines_of,
     money,
     paid_orders,
