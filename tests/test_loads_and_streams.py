@@ -132,3 +132,12 @@ def test_backfill_keeps_null_without_lines_and_defaults_fill_omitted_columns(spa
     assert {(r.order_id, r.customer_id, r.status, r.payment_method) for r in appended} == {
         (1, 10, "paid", "card"), (2, None, "paid", "card"), (3, 99, "paid", "card")
     }
+
+
+def test_loaded_tables_are_named_in_a_catalog_database(spark, retail_root, tmp_path):
+    loads.retail_tables_load(spark, retail_root, str(tmp_path / "one"), database="retail_load_check")
+    assert spark.table("retail_load_check.order_lines").count() == 3
+    loads.retail_tables_load(spark, retail_root, str(tmp_path / "two"), database="retail_load_check")
+    location = spark.sql("DESCRIBE TABLE EXTENDED retail_load_check.order_lines").filter("col_name = 'Location'").collect()
+    assert location and location[0].data_type.endswith("two/tables/order_lines")
+    assert spark.table("retail_load_check.shop_orders").count() == 2

@@ -78,13 +78,32 @@ def _rules(t: Tables, name: str, df: DataFrame) -> tuple[DataFrame, list[tuple[s
     return df, rules
 
 
-def retail_tables_load(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+def register_table(spark: SparkSession, database: str, name: str, path: str) -> None:
+    """Name the Parquet data at ``path`` as ``database.name`` in the catalog.
+
+    An existing entry is repointed to the new location rather than dropped,
+    so no earlier data is ever deleted by the registration.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    qualified = f"`{database}`.`{name}`"
+    if spark.catalog.tableExists(f"{database}.{name}"):
+        spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(f"{database}.{name}")
+    else:
+        spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{path}'")
+
+
+def retail_tables_load(
+    spark: SparkSession, root: str, target: str | None = None, database: str | None = None
+) -> DataFrame:
     """Load the raw retail tables with declared types and validate keys and rules.
 
     For each table, exact repeated rows collapse to one; a distinct row that
     breaks a rule goes to ``quarantine/<table>`` with the names of the broken
     rules, the rest to ``tables/<table>`` (each replacing any earlier run).
-    Returns per table: rows read, distinct, loaded and rejected.
+    With ``database``, each loaded table is also named ``database.<table>``
+    in the catalog.  Returns per table: rows read, distinct, loaded and
+    rejected.
     """
     t = Tables(spark, root)
     target = target or new_run_dir(spark, "retail_tables_load")
@@ -136,6 +155,9 @@ def retail_tables_load(spark: SparkSession, root: str, target: str | None = None
         summaries = list(pool.map(load_one, RETAIL_TABLES))
     summary = reduce(DataFrame.unionByName, summaries)
     write_parquet(summary, f"{target}/load_summary")
+    if database:
+        for name in RETAIL_TABLES:
+            register_table(spark, database, name, f"{target}/tables/{name}")
     return spark.read.parquet(f"{target}/load_summary")
 
 
