@@ -16,7 +16,7 @@ import tillroll.plans
 
 WRITERS = {
     "retail_tables_load", "extract_normalize_load", "order_status_upsert", "orders_total_items_backfill",
-    "product_last_sold_update", "append_with_defaults", "extract_csv_roundtrip",
+    "product_last_sold_update", "append_with_defaults", "extract_csv_roundtrip", "register_views",
 }
 
 
