@@ -100,11 +100,14 @@ def consecutive_ids(
     if n_buckets == 1:
         w = Window.orderBy(*w_order)
         return df.withColumn(out, (F.row_number().over(w) + (start - 1)).cast("long"))
-    wanted = n_buckets * 50
+    # About 20 sampled keys per bucket, drawn uniformly from all partitions.
+    # The cap only bounds what reaches the driver in the (vanishingly
+    # unlikely) case of a far larger sample; it never changes the numbering.
+    expected = n_buckets * 20
     sample = (
         df.select(*order)
-        .sample(fraction=min(1.0, 3.0 * wanted / n), seed=seed)
-        .limit(wanted * 6)
+        .sample(fraction=min(1.0, expected / n), seed=seed)
+        .limit(expected * 10)
         .orderBy(*w_order)
         .collect()
     )
