@@ -111,7 +111,7 @@ def test_daily_units_stream_drops_copies_across_batches_and_counts_late_lines(sp
 def test_csv_round_trip_keeps_odd_text(spark, tmp_path):
     # made-up extract rows with quotes, separators, line breaks, blanks and accents
     rows = [
-        (1, "O-1", "1/3/2023", "", "Std", "C-1", 'Zoë "Z" Ñúñez', "Consumer", "US", "Köln, Süd", "NY", "01234", "East",
+        (1, "O-1", "1/3/2023", "", "Std", "C-1", 'Zoë "Z" Ñúñez', "Consumer", "US", " Köln, Süd  ", "NY", "01234", "East",
          "P-1", "Furniture", "Tables", "Desk,\nlarge", 1.1, 1, 0.0, -0.5),
         (2, "O-2", "2/3/2023", None, "Std", "C-2", "", "Corporate", "US", "A", "NY", None, "East",
          "P-2", "Tech", "Phones", '""', 3.3333333333333335, 2, 0.25, 1e-07),
@@ -141,3 +141,18 @@ def test_loaded_tables_are_named_in_a_catalog_database(spark, retail_root, tmp_p
     location = spark.sql("DESCRIBE TABLE EXTENDED retail_load_check.order_lines").filter("col_name = 'Location'").collect()
     assert location and location[0].data_type.endswith("two/tables/order_lines")
     assert spark.table("retail_load_check.shop_orders").count() == 2
+
+
+def test_csv_folder_loads_back_to_the_same_tables(spark, data_dir, tmp_path):
+    from tillroll.sources.files import load_csv_folder, write_csv
+    from tillroll.sources.tables import RETAIL_TABLES, read_table
+
+    root = os.path.join(data_dir, "sf0.001")
+    for name in RETAIL_TABLES:
+        write_csv(read_table(spark, root, name), str(tmp_path / "csv" / name))
+    schemas = {name: SCHEMAS[name] for name in RETAIL_TABLES}
+    load_csv_folder(spark, str(tmp_path / "csv"), str(tmp_path / "parquet"), schemas)
+    for name in RETAIL_TABLES:
+        original = read_table(spark, root, name)
+        loaded = read_table(spark, str(tmp_path / "parquet"), name)
+        assert original.exceptAll(loaded).count() == 0 and loaded.exceptAll(original).count() == 0, name

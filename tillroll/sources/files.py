@@ -19,6 +19,11 @@ CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "nullValue": "",
+    # timestamps keep their microseconds (the default text has milliseconds)
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    # blanks around a value are data (the writer trims them by default)
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
@@ -109,3 +114,22 @@ class VersionedTable:
 
     def version_folders(self) -> list[str]:
         return list_dirs(self.spark, self.base)
+
+
+def load_csv_folder(
+    spark: SparkSession,
+    folder: str,
+    target: str,
+    schemas: dict[str, str],
+    encoding: str = "UTF-8",
+) -> list[str]:
+    """Turn a folder of headed CSV extracts, one sub-folder or file per table,
+    into the Parquet layout the jobs read (``<target>/<table>.parquet``).
+
+    Each table is read with its declared schema, never inferred, so
+    identifiers keep leading zeros and money stays decimal.  Returns the
+    tables written.
+    """
+    for name, schema in schemas.items():
+        write_parquet(read_csv(spark, f"{folder}/{name}", schema, encoding), f"{target}/{name}.parquet")
+    return list(schemas)
