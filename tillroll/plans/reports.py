@@ -28,11 +28,14 @@ def order_line_detail(spark: SparkSession, root: str) -> DataFrame:
     Names and prices are looked up with left joins, null when unmatched.
     """
     t = Tables(spark, root)
-    orders = current_orders(t).select("order_id", "order_datetime", "store_id")
+    orders = (
+        current_orders(t)
+        .select("order_id", "order_datetime", "store_id")
+        .join(shops(t).select("store_id", "store_name"), "store_id", "left")
+    )
     lines = sold_lines(t).select("order_id", "line_no", "product_id", "quantity")
     return (
         orders.join(lines, "order_id", "left")
-        .join(shops(t).select("store_id", "store_name"), "store_id", "left")
         .join(catalogue(t), "product_id", "left")
         .select(
             "order_id",
