@@ -74,9 +74,12 @@ def invalid_line_quantities(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_enum_orders(spark: SparkSession, root: str) -> DataFrame:
-    """Order rows whose status or payment method is outside the allowed values."""
+    """Order rows whose status or payment method is outside the allowed values.
+
+    Rows are filtered first; only the offending rows are de-duplicated.
+    """
     t = Tables(spark, root)
-    orders = t.shop_orders.distinct()
+    orders = t.shop_orders
     out = []
     for column, allowed in (("status", ORDER_STATUSES), ("payment_method", PAYMENT_METHODS)):
         out.append(
@@ -95,10 +98,13 @@ PRICE_PRECISION, PRICE_SCALE = 6, 2
 
 
 def check_type_bounds(spark: SparkSession, root: str) -> DataFrame:
-    """Text longer than its declared width and prices that overflow their decimal size."""
+    """Text longer than its declared width and prices that overflow their decimal size.
+
+    Rows are filtered first; only the offending rows are de-duplicated.
+    """
     t = Tables(spark, root)
-    customers = t.customers.distinct()
-    products = t.products.distinct()
+    customers = t.customers
+    products = t.products
     parts = []
     for column in ("first_name", "last_name"):
         parts.append(
