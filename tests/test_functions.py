@@ -63,3 +63,33 @@ def test_names_and_literal_contains(spark):
     hits = df.filter(contains_ignore_case("first_name", "X%")).count()
     misses = df.filter(contains_ignore_case("first_name", "a_a")).count()
     assert (hits, misses) == (1, 0)
+
+
+def test_parse_day_first_agrees_with_the_calendar(spark):
+    import random
+
+    rng = random.Random(17)
+    texts = []
+    for _ in range(600):
+        day, month, year = rng.randint(0, 32), rng.randint(0, 13), rng.choice([1999, 2000, 2023, 2024, 23])
+        sep = rng.choice(["/", "-", "/-"])
+        first, second = (sep, sep) if len(sep) == 1 else ("/", "-")
+        d_txt = f"{day:02d}" if rng.random() < 0.5 else str(day)
+        m_txt = f"{month:02d}" if rng.random() < 0.5 else str(month)
+        texts.append(f"{d_txt}{first}{m_txt}{second}{year}")
+
+    def expected(text):
+        import re
+
+        m = re.fullmatch(r"(\d{1,2})([/-])(\d{1,2})\2(\d{4})", text)
+        if not m:
+            return None
+        try:
+            return dt.date(int(m.group(4)), int(m.group(3)), int(m.group(1)))
+        except ValueError:
+            return None
+
+    df = spark.createDataFrame([(x,) for x in texts], "s string")
+    got = {r.s: r.d for r in df.select("s", parse_day_first("s").alias("d")).collect()}
+    assert got == {x: expected(x) for x in texts}
+    assert any(v is not None for v in got.values()) and any(v is None for v in got.values())
