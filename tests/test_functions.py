@@ -93,3 +93,36 @@ def test_parse_day_first_agrees_with_the_calendar(spark):
     got = {r.s: r.d for r in df.select("s", parse_day_first("s").alias("d")).collect()}
     assert got == {x: expected(x) for x in texts}
     assert any(v is not None for v in got.values()) and any(v is None for v in got.values())
+
+
+def test_decode_date_time_agrees_with_datetime(spark):
+    import random
+
+    rng = random.Random(23)
+    rows = [(rng.choice([2023, 2024]) * 10000 + rng.randint(0, 13) * 100 + rng.randint(0, 32),
+             rng.randint(0, 25) * 100 + rng.randint(0, 61)) for _ in range(600)]
+
+    def expected(d, t):
+        try:
+            return dt.datetime(d // 10000, d // 100 % 100, d % 100, t // 100, t % 100)
+        except ValueError:
+            return None
+
+    df = spark.createDataFrame(rows, "d int, t int")
+    got = [(r.d, r.t, r.x) for r in df.select("d", "t", decode_date_time("d", "t").alias("x")).collect()]
+    assert got == [(d, t, expected(d, t)) for d, t in rows]
+
+
+def test_percent_text_agrees_with_decimal_rounding(spark):
+    import random
+
+    rng = random.Random(29)
+    pairs = []
+    for _ in range(600):
+        whole = Decimal(rng.randint(1, 10**7)) / 100
+        part = (whole * Decimal(rng.randint(0, 1000)) / 1000).quantize(Decimal("0.01"))
+        pairs.append((part, whole))
+    df = spark.createDataFrame(pairs, "p decimal(38,2), w decimal(38,2)")
+    got = [r.x for r in df.select(percent_text("p", "w").alias("x")).collect()]
+    want = [f"{(p * 100 / w).quantize(Decimal('0.1'), rounding=ROUND_HALF_UP)}%" for p, w in pairs]
+    assert got == want
