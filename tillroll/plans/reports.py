@@ -289,3 +289,37 @@ def inventory_risk(spark: SparkSession, root: str) -> DataFrame:
         )
         .orderBy(F.col("units_gap").desc(), "store_id", "product_id")
     )
+
+
+def stock_cover_days(spark: SparkSession, root: str, days: int = 28) -> DataFrame:
+    """Days each stock row lasts at the shop's recent paid sales rate for the product.
+
+    The rate is paid units over the ``days`` calendar days ending on the
+    latest paid order date in the feed (a one-row aggregate, broadcast).
+    Units are summed per (shop, product) before meeting the stock rows.
+    cover_days = on_hand x days / units; null when nothing sold in the
+    window (a negative count, flagged by the stock check, gives a negative
+    cover).  Every stock row appears.
+    """
+    t = Tables(spark, root)
+    paid = paid_orders(t).select("order_id", "store_id", F.to_date("order_datetime").alias("day"))
+    latest = paid.agg(F.max("day").alias("_latest"))
+    recent = (
+        paid.crossJoin(F.broadcast(latest))
+        .filter(F.col("day") > F.date_sub(F.col("_latest"), days))
+        .select("order_id", "store_id")
+    )
+    sold = lines_of(recent, t).groupBy("store_id", "product_id").agg(F.sum("quantity").alias("units_recent"))
+    return (
+        t.stock_levels.select("store_id", "product_id", F.col("quantity").alias("on_hand"))
+        .join(sold, ["store_id", "product_id"], "left")
+        .select(
+            "store_id",
+            "product_id",
+            "on_hand",
+            F.coalesce(F.col("units_recent"), F.lit(0)).cast("long").alias("units_recent"),
+            F.try_divide(F.col("on_hand") * F.lit(float(days)), F.col("units_recent").cast("double")).alias(
+                "cover_days"
+            ),
+        )
+    )
