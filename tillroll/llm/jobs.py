@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import packing, secrets, token_files, url_filter
+from tillroll.llm import packing, secrets, token_files, toxicity, url_filter
 from tillroll.llm.tokens import default_tokenizer
 from tillroll.sources.storage import new_run_dir
 
@@ -68,3 +68,18 @@ def secret_spans(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(written(F.filter("secrets", lambda s: s["kind"] < len(secrets.BASE_KINDS))).cast("binary"), 256).alias("base_sha256"),
         written(F.col("secrets")).alias("spans"),
     )
+
+
+def _remainder(modulus: int):
+    """Which of ``modulus`` equal parts a document falls into, by the checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % modulus
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Score every document's toxicity; a fifth of the labels is held out of the training."""
+    documents = _table(spark, root, "documents").select("doc_id", "text")
+    labels = _table(spark, root, "labels").select("doc_id", "toxic").where(_remainder(5) != 0)
+    scored = toxicity.evidence_of(documents, toxicity.train(documents, labels))
+    return scored.select(
+        "doc_id", (_remainder(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )

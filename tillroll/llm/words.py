@@ -47,6 +47,11 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> U64(31))
 
 
+def lower_bytes(data: np.ndarray) -> np.ndarray:
+    """A-Z as a-z, every other byte as it is."""
+    return _LOWER[data]
+
+
 @dataclass
 class Words:
     """The words of several texts, one after another.
@@ -130,14 +135,10 @@ def shingles_of(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     a text, and the text each belongs to.  A text with fewer words has its whole
     sequence as its only shingle; one without words has none."""
     counts = words.counts
-    whole = windows(words.hashes, tuple(range(size)))
-    owner = np.repeat(np.arange(len(counts)), np.maximum(counts - size + 1, 0))
-    first = np.repeat(words.bounds[:-1], np.maximum(counts - size + 1, 0))
-    rank = np.arange(len(owner)) - np.repeat(
-        np.cumsum(np.maximum(counts - size + 1, 0)) - np.maximum(counts - size + 1, 0),
-        np.maximum(counts - size + 1, 0),
-    )
-    found = whole[first + rank]
+    full = np.maximum(counts - size + 1, 0)
+    owner = np.repeat(np.arange(len(counts)), full)
+    place = np.arange(len(owner)) + np.repeat(words.bounds[:-1] - (np.cumsum(full) - full), full)
+    found = windows(words.hashes, tuple(range(size)))[place]
     short = np.flatnonzero((counts > 0) & (counts < size))
     if len(short):
         total = np.array(
