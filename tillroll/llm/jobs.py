@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import packing, secrets, token_files, toxicity, url_filter
+from tillroll.llm import decontamination, exact_search, line_dedup, near_dedup, packing, quality, secrets, token_files, toxicity, url_filter
 from tillroll.llm.tokens import default_tokenizer
 from tillroll.sources.storage import new_run_dir
 
@@ -83,3 +83,37 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     return scored.select(
         "doc_id", (_remainder(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Score every document's quality; a quarter of the labels is held out of the training."""
+    documents = _table(spark, root, "documents").select("doc_id", "text", "n_chars")
+    labels = _table(spark, root, "labels").select("doc_id", "quality").where(_remainder(4) != 2)
+    scored = quality.score(documents, quality.train(documents, labels))
+    return scored.select(
+        "doc_id", (_remainder(4) == 2).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
+    )
+
+
+def benchmark_overlaps(spark: SparkSession, root: str) -> DataFrame:
+    """Every place where a document repeats a benchmark item."""
+    return decontamination.find_overlaps(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def lines_deduplicated(spark: SparkSession, root: str) -> DataFrame:
+    """All documents without the lines that recur across documents."""
+    return line_dedup.drop_recurring_lines(_table(spark, root, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest others of every twentieth embedding, exactly."""
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    scaled = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64))
+    vectors = _table(spark, root, "embeddings").where(finite).select("vec_id", scaled.alias("vector"))
+    return exact_search.nearest(vectors, vectors.where("vec_id % 20 = 0"), 20)
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's group of near-duplicates and whether it is the one to keep."""
+    found = near_dedup.near_duplicates(_table(spark, root, "documents"), size=4, percent=80)
+    return found.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))

@@ -18,6 +18,8 @@ SLICE_BYTES = 4 << 20
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
+_SPACE_OR_SIGN = _SPACE.copy()
+_SPACE_OR_SIGN[[*range(0x21, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x7F)]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 # A random 64-bit value per byte, and an odd base with its inverse modulo 2^64.
@@ -97,10 +99,11 @@ def slices(texts: pa.Array, most_bytes: int = SLICE_BYTES) -> Iterator[tuple[int
         first = last
 
 
-def words_of(texts: pa.Array) -> Words:
+def words_of(texts: pa.Array, split_at_signs: bool = False) -> Words:
+    """``split_at_signs``: ASCII punctuation parts words too and belongs to none."""
     data, offsets = _buffers(texts)
     n = len(data)
-    inside = ~_SPACE[data]
+    inside = ~(_SPACE_OR_SIGN if split_at_signs else _SPACE)[data]
     before = np.zeros(n, dtype=bool)
     before[1:] = inside[:-1]
     begins = offsets[:-1]
@@ -143,7 +146,7 @@ def shingles_of(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     if len(short):
         total = np.array(
             [
-                int(windows(words.hashes[words.bounds[i] : words.bounds[i + 1]], tuple(range(counts[i])), counts[i])[0])
+                int(windows(words.hashes[words.bounds[i] : words.bounds[i + 1]], tuple(range(counts[i])), int(counts[i]))[0])
                 for i in short
             ],
             dtype=U64,
