@@ -48,6 +48,7 @@ def _encode(tokenizer: str, end_id: int):
                     ],
                     ["doc_id", "part", "before", "tokens", "ids"],
                 )
+        encoder.clear()  # the process may do other work next
 
     return encode
 

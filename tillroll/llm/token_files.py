@@ -121,6 +121,7 @@ def _write_files(tokenizer: str, end_id: int, file_bytes: int):
                     file = FileBuilder()
         if file.frames:
             yield closed()
+        encoder.clear()  # the process may do other work next
 
     return write
 

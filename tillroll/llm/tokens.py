@@ -43,7 +43,7 @@ class TextEncoder(dict):
     As a dictionary it maps a part to its ids as unsigned 32-bit little-endian bytes.
     """
 
-    def __init__(self, path: str, most: int = 700_000):
+    def __init__(self, path: str, most: int = 500_000):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings are ordinary text
