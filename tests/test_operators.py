@@ -18,7 +18,7 @@ def test_consecutive_ids_over_many_buckets_match_row_number(spark):
     # one hot value holds a third of the rows
     rows = [(i, 5 if i % 3 == 0 else rng.randint(0, 40)) for i in range(300)]
     df = spark.createDataFrame(rows, "id long, v int")
-    got = consecutive_ids(df, ["v", "id"], "n", rows_per_bucket=20)
+    got = consecutive_ids(df, ["v", "id"], "n")
     expected = sorted(rows, key=lambda r: (r[1], r[0]))
     want = {r[0]: i + 1 for i, r in enumerate(expected)}
     assert {r.id: r.n for r in got.collect()} == want
@@ -26,7 +26,7 @@ def test_consecutive_ids_over_many_buckets_match_row_number(spark):
 
 def test_consecutive_ids_descending_and_offset(spark):
     df = spark.createDataFrame([(i, i % 7) for i in range(50)], "id long, v int")
-    got = consecutive_ids(df, ["v", "id"], "n", descending=[True, False], start=10, rows_per_bucket=6)
+    got = consecutive_ids(df, ["v", "id"], "n", descending=[True, False], start=10)
     expected = sorted([(i, i % 7) for i in range(50)], key=lambda r: (-r[1], r[0]))
     assert {r.id: r.n for r in got.collect()} == {r[0]: i + 10 for i, r in enumerate(expected)}
 
@@ -35,7 +35,7 @@ def test_dense_rank_global_matches_window(spark):
     rng = random.Random(5)
     rows = [(i, rng.choice([10, 10, 10, 20, 30, 40, 50, 60, 70])) for i in range(200)]
     df = spark.createDataFrame(rows, "id long, v int")
-    got = dense_rank_global(df, "v", "r", descending=True, rows_per_bucket=2)
+    got = dense_rank_global(df, "v", "r", descending=True)
     want = df.withColumn("r", F.dense_rank().over(Window.orderBy(F.col("v").desc())))
     assert sorted(map(tuple, got.select("id", "r").collect())) == sorted(
         map(tuple, want.select("id", "r").collect())

@@ -19,6 +19,26 @@ def percent_tenths(part: str, whole: str) -> Column:
     return F.expr(f"CASE WHEN {w} > 0 THEN ({p} * 2000 + {w}) div ({w} * 2) END")
 
 
+def ratio_hundredths(part: Column, whole: Column) -> Column:
+    """part / whole as a double with two decimals, rounded once, half away from zero.
+
+    Both are exact decimals with at most ten places.  Null when ``whole`` is zero or null."""
+    p, w = (F.abs(x * F.lit(10**10)).cast("decimal(38,0)") for x in (part, whole))
+    hundredths = F.call_function("div", p * 200 + w, w * 2)
+    signed = F.when(F.signum(part) * F.signum(whole) < 0, -hundredths).otherwise(hundredths)
+    return F.when(whole != 0, signed / F.lit(100.0))
+
+
+def money_text(amount: Column, symbol: str = "$") -> Column:
+    """An amount with thousands separators and two decimals, e.g. '-$1,234.50'; null for null."""
+    return F.concat(F.when(amount < 0, "-").otherwise(""), F.lit(symbol), F.format_number(F.abs(amount), 2))
+
+
+def cents_to_amount(cents: Column) -> Column:
+    """Whole cents as an exact amount with two decimals."""
+    return (cents.cast("decimal(20,0)") / 100).cast("decimal(22,2)")
+
+
 def percent_text(part: str, whole: str) -> Column:
     """100 x part / whole with exactly one decimal and a percent sign, e.g. '12.5%'."""
     tenths = percent_tenths(part, whole)

@@ -1,15 +1,12 @@
 """Rankings: top rows per group, ties-kept maxima and global numbering.
 
 A window with ORDER BY but no PARTITION BY runs in a single task.  The global
-numbering here instead range-buckets the rows by sampled boundaries of the
-full ordering key, numbers rows inside each bucket in parallel and adds the
-row count of all earlier buckets.  Only the boundaries (a bounded sample) and
-one count per bucket reach the driver.
+numbering here deals rows out by ranges of the ordering, numbers each partition's
+rows in parallel and adds the row count of all earlier partitions.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -51,82 +48,39 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     return df.orderBy(*order).limit(k)
 
 
-def _before(cols: Sequence[str], desc: Sequence[bool], bound: Sequence) -> Column:
-    """Lexicographic 'row sorts before the boundary row' for non-null keys."""
-    result = None
-    for c, d, b in reversed(list(zip(cols, desc, bound))):
-        lit = F.lit(b)
-        strictly = (F.col(c) > lit) if d else (F.col(c) < lit)
-        result = strictly if result is None else strictly | ((F.col(c) == lit) & result)
-    return result
-
-
-def _bucket_expr(cols, desc, bounds) -> Column:
-    def build(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(_before(cols, desc, bounds[mid]), build(lo, mid)).otherwise(
-            build(mid + 1, hi)
-        )
-
-    return build(0, len(bounds))
-
-
 def consecutive_ids(
     df: DataFrame,
     order: Sequence[str],
     out: str,
     descending: Sequence[bool] | None = None,
     start: int = 1,
-    rows_per_bucket: int = 2_000_000,
-    max_buckets: int = 1024,
-    seed: int = 7,
 ) -> DataFrame:
     """Number rows start, start+1, ... with no gaps in the order of ``order``.
 
-    ``order`` must be non-null and unique per row (end it with a key).  The
-    input is checkpointed first (to the shared checkpoint folder), so the
-    count, the bounded sample for bucket boundaries, the count per bucket and
-    the numbering all read the same stored rows instead of recomputing the
-    input, and cannot disagree about it.
+    ``order`` must be unique per row (end it with a key).  Rows are dealt out by ranges
+    of the full ordering and checkpointed with their partition's number, so counting
+    the partitions and numbering the rows see the same ones.
     """
     work_area(df.sparkSession)
-    df = df.checkpoint()
     desc = list(descending) if descending is not None else [False] * len(order)
-    n = df.count()
-    n_buckets = max(1, min(max_buckets, math.ceil(n / rows_per_bucket)))
-    w_order = [F.col(c).desc() if d else F.col(c).asc() for c, d in zip(order, desc)]
-    if n_buckets == 1:
-        w = Window.orderBy(*w_order)
-        return df.withColumn(out, (F.row_number().over(w) + (start - 1)).cast("long"))
-    # About 20 sampled keys per bucket, drawn uniformly from all partitions.
-    # The cap only bounds what reaches the driver in the (vanishingly
-    # unlikely) case of a far larger sample; it never changes the numbering.
-    expected = n_buckets * 20
-    sample = (
-        df.select(*order)
-        .sample(fraction=min(1.0, expected / n), seed=seed)
-        .limit(expected * 10)
-        .orderBy(*w_order)
-        .collect()
+    by = [F.col(c).desc() if d else F.col(c).asc() for c, d in zip(order, desc)]
+    dealt = df.repartitionByRange(*by).withColumn("_part", F.spark_partition_id()).checkpoint()
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = dealt.groupBy("_part").count().select(
+        "_part", (F.coalesce(F.sum("count").over(before), F.lit(0)) + (start - 1)).alias("_offset")
+    )
+    within = Window.partitionBy("_part").orderBy(*by)
+    # one offset per partition, small enough to send to all
+    return (
+        dealt.withColumn("_place", F.row_number().over(within))
+        .join(F.broadcast(offsets), "_part")
+        .withColumn(out, (F.col("_place") + F.col("_offset")).cast("long"))
+        .drop("_part", "_place", "_offset")
     )
-    step = max(1, len(sample) // n_buckets)
-    bounds = [tuple(r) for r in sample[step::step]][: n_buckets - 1]
-    bounds = [b for i, b in enumerate(bounds) if i == 0 or b != bounds[i - 1]]
-    bucketed = df.withColumn("_bucket", _bucket_expr(list(order), desc, bounds))
-    counts = dict(bucketed.groupBy("_bucket").count().collect())
-    offsets, running = [], start - 1
-    for b in range(len(bounds) + 1):
-        offsets.append(running)
-        running += counts.get(b, 0)
-    offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col("_bucket") + 1)
-    w = Window.partitionBy("_bucket").orderBy(*w_order)
-    return bucketed.withColumn(out, (F.row_number().over(w) + offset).cast("long")).drop("_bucket")
 
 
 def dense_rank_global(
-    df: DataFrame, value: str, out: str, descending: bool = True, **bucketing
+    df: DataFrame, value: str, out: str, descending: bool = True
 ) -> DataFrame:
     """Dense rank of ``value`` over all rows (equal values, equal rank; no gaps).
 
@@ -134,7 +88,7 @@ def dense_rank_global(
     so a value shared by many rows is numbered once.
     """
     values = df.select(value).filter(F.col(value).isNotNull()).distinct()
-    ranked = consecutive_ids(values, [value], out, descending=[descending], **bucketing)
+    ranked = consecutive_ids(values, [value], out, descending=[descending])
     return df.join(ranked, value, "left").withColumn(out, F.col(out).cast("int"))
 
 

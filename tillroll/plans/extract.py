@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.formats import ratio_hundredths
 from tillroll.functions.dates import parse_day_first
 from tillroll.operators.ranking import top_k
 from tillroll.sources.tables import Tables
@@ -220,9 +221,7 @@ def repeat_customers(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
 
 def _margin(df: DataFrame, key: Column) -> DataFrame:
     return df.groupBy(key).agg(
-        F.round(F.try_divide(exact_sum("profit"), exact_sum("sales")), 2)
-        .cast("double")
-        .alias("profit_margin")
+        ratio_hundredths(exact_sum("profit"), exact_sum("sales")).alias("profit_margin")
     )
 
 

@@ -260,7 +260,7 @@ def orders_total_items_backfill(
     """Add total_items to a stored current-orders table and fill it from the order lines.
 
     The column is added to the stored table (old rows read null); the filled
-    table is written to a new location and the table is repointed there.
+    table is written to a new location.
     """
     t = Tables(spark, root)
     target = target or new_run_dir(spark, "orders_total_items_backfill")
@@ -283,9 +283,8 @@ def orders_total_items_backfill(
         .alias("total_items"),
     )
     write_parquet(filled, f"{target}/v2")
-    spark.sql(f"ALTER TABLE {name} SET LOCATION '{target}/v2'")
-    spark.catalog.refreshTable(name)
-    return spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # the rows stay in their folders
+    return spark.read.schema(filled.schema).parquet(f"{target}/v2")
 
 
 def product_last_sold_update(
@@ -325,14 +324,17 @@ def append_with_defaults(spark: SparkSession, root: str, target: str | None = No
     t = Tables(spark, root)
     target = target or new_run_dir(spark, "append_with_defaults")
     name = _catalog_name("orders_typed")
-    spark.sql(f"CREATE TABLE {name} ({ORDER_DEFAULTS_DDL}) USING parquet LOCATION '{target}/orders'")
+    place = f"{target}/{name}"
+    spark.sql(f"CREATE TABLE {name} ({ORDER_DEFAULTS_DDL}) USING parquet LOCATION '{place}'")
     batch = current_orders(t).select("order_id", "customer_id", "store_id", "staff_id", "order_datetime")
     spark.sql(
         f"INSERT INTO {name} (order_id, customer_id, store_id, staff_id, order_datetime) "
         "SELECT order_id, customer_id, store_id, staff_id, order_datetime FROM {batch}",
         batch=batch,
     )
-    return spark.table(name)
+    schema = spark.table(name).schema
+    spark.sql(f"DROP TABLE {name}")  # the rows stay in their own folder
+    return spark.read.schema(schema).parquet(place)
 
 
 LATIN_1 = "ISO-8859-1"

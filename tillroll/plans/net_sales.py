@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.text import full_name
 from tillroll.operators.ranking import ties_at_max, top_k
-from tillroll.plans.retail import current_orders, customers_once, lines_in_feed, lines_of, shops
+from tillroll.plans.retail import current_orders, customer_names, lines_in_feed, lines_of, shops
 from tillroll.sources.tables import Tables
 
 
@@ -33,7 +33,7 @@ def top_customers_net_spend(spark: SparkSession, root: str, k: int = 5) -> DataF
     lines = lines_of(current_orders(t).select("order_id", "customer_id"), t)
     spend = lines.groupBy("customer_id").agg(F.sum(_net()).cast("decimal(38,4)").alias("spending"))
     named = spend.join(
-        customers_once(t).select("customer_id", full_name().alias("customer_name")), "customer_id"
+        customer_names(t), "customer_id"
     ).select("customer_id", "customer_name", "spending")
     return top_k(named, [F.col("spending").desc(), F.col("customer_id")], k)
 

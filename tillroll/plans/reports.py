@@ -11,6 +11,7 @@ from tillroll.operators.relational import not_in
 from tillroll.plans.retail import (
     catalogue,
     current_orders,
+    customer_names,
     customers_once,
     lines_of,
     money,
@@ -69,7 +70,7 @@ def customer_order_history(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     orders = paid_orders(t).select("order_id", "customer_id", "store_id", "order_datetime")
     totals = _paid_order_totals(t, orders)
-    customers = customers_once(t).select("customer_id", full_name().alias("customer_name"))
+    customers = customer_names(t)
     return (
         orders.join(totals, "order_id")
         .join(customers, "customer_id")

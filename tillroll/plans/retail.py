@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.text import full_name
 from tillroll.operators.versions import latest_version
 from tillroll.sources.tables import Tables
 
@@ -38,6 +39,14 @@ def customers_once(t: Tables) -> DataFrame:
     return t.customers.dropDuplicates(["customer_id"])
 
 
+def customer_names(t: Tables) -> DataFrame:
+    """``customer_id`` and full name, once each.
+
+    Copies are removed on both columns, not on the id alone: rows grouped by the join
+    key would keep adaptive execution from splitting a hot customer in a later join."""
+    return t.customers.select("customer_id", full_name().alias("customer_name")).distinct()
+
+
 def shops(t: Tables) -> DataFrame:
     return t.shops
 
