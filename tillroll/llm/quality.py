@@ -145,7 +145,11 @@ def train(documents: DataFrame, labelled: DataFrame, sample_rows: int = 4000) ->
     rows = documents.join(F.broadcast(sample), "doc_id").select("doc_id", "quality", *_ready(documents))
     rows = rows.toArrow().sort_by([("doc_id", "ascending"), ("text", "ascending")]).combine_chunks()
     texts = rows.column("text").combine_chunks() if len(rows) else pa.array([], pa.string())
-    return fit(features_of(texts, rows.column("n_chars").to_numpy()), rows.column("quality").to_numpy().astype(float))
+    n_chars = rows.column("n_chars").to_numpy()
+    parts = [features_of(texts[a:b], n_chars[a:b]) for a, b in slices(texts)] or [features_of(texts, n_chars)]
+    sizes = np.concatenate([np.diff(x.bounds) for x in parts])
+    x = Features(*(np.concatenate([getattr(p, c) for p in parts]) for c in ("index", "value")), np.append(0, np.cumsum(sizes)))
+    return fit(x, rows.column("quality").to_numpy().astype(float))
 
 
 def score(documents: DataFrame, model: FactorisationMachine, name: str = "score") -> DataFrame:
