@@ -14,10 +14,11 @@ be sent to every executor whatever the corpus holds.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +26,7 @@ from tillroll.llm.words import U64, lower_bytes, mix, slices, words_of
 
 SHARED_ORDERS = (1, 2)
 CLASS_ORDERS = (3, 4, 5)
-BUCKETS = 1 << 20
+BUCKETS = 1 << 19
 DISCOUNT = 0.75
 DECISIVE = 3.0
 COUNTS = "level int, bucket int, expression long, seen long"
@@ -35,7 +36,7 @@ def _bucket(keys: np.ndarray, order: int) -> np.ndarray:
     """Expressions of two bytes or fewer have a place of their own, longer ones share by hash."""
     if order <= 2:
         return keys.astype(np.int64)
-    return (mix(keys + U64(order)) >> U64(44)).astype(np.int64)
+    return (mix(keys + U64(order)) >> U64(45)).astype(np.int64)
 
 
 def _expressions(data: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
@@ -100,12 +101,13 @@ def _gathered(counts: DataFrame) -> dict[int, tuple[np.ndarray, np.ndarray, np.n
 def _tables(order: int, used: tuple[np.ndarray, np.ndarray, np.ndarray] | None) -> tuple[np.ndarray, np.ndarray]:
     """Absolute discounting: the share each expression keeps after its context, and the
     share each context gives to the shorter expression (all of it if never met)."""
-    kept, given = np.zeros(BUCKETS, np.float32), np.ones(BUCKETS, np.float32)
+    places = BUCKETS if order > 2 else 1 << 16
+    kept, given = np.zeros(places, np.float32), np.ones(places, np.float32)
     if used is not None:
         bucket, expression, seen = used
         context = _bucket(expression.astype(U64) >> U64(8), order + 10 if order > 2 else order)
-        totals = np.bincount(context, seen, BUCKETS)
-        kinds = np.bincount(context, minlength=BUCKETS)
+        totals = np.bincount(context, seen, places)
+        kinds = np.bincount(context, minlength=places)
         met = totals > 0
         given[met] = DISCOUNT * kinds[met] / totals[met]
         kept[bucket] = (seen - DISCOUNT) / totals[context]
@@ -115,12 +117,14 @@ def _tables(order: int, used: tuple[np.ndarray, np.ndarray, np.ndarray] | None)
 @dataclass
 class ToxicityModel:
     """``shared`` and, per class, ``own`` tables by order; ``slope`` and ``offset`` turn
-    evidence into a chance."""
+    """``shared`` and, per class, ``own`` tables by order; ``slope`` and ``offset`` turn
+    evidence into a chance.  ``shipped`` is the copy that the executors have."""
 
     shared: list[tuple[np.ndarray, np.ndarray]]
     own: list[list[tuple[np.ndarray, np.ndarray]]]
     slope: float = 1.0
     offset: float = 0.0
+    shipped: Broadcast | None = None
 
     def evidence(self, texts: pa.Array) -> np.ndarray:
         """Decisive nats per 1000 bytes of each text; 0 for one without words."""
@@ -186,7 +190,9 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
 
 def evidence_of(documents: DataFrame, model: ToxicityModel, kept: str = "") -> DataFrame:
     """Per row its ``doc_id``, further columns that ``kept`` declares, ``evidence`` and ``score``."""
-    shipped = documents.sparkSession.sparkContext.broadcast(model)  # tables of a fixed size
+    if model.shipped is None:  # tables of a fixed size, sent once
+        model.shipped = documents.sparkSession.sparkContext.broadcast(replace(model))
+    shipped, scale = model.shipped, ToxicityModel([], [], model.slope, model.offset)
     extra = [x.split()[0] for x in kept.split(", ") if x]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,7 +203,7 @@ def evidence_of(documents: DataFrame, model: ToxicityModel, kept: str = "") -> D
             evidence = np.concatenate(found) if found else np.zeros(0)
             columns = [batch.column(c) for c in ("doc_id", *extra)]
             yield pa.RecordBatch.from_arrays(
-                [*columns, pa.array(evidence), pa.array(known.chance(evidence))], ["doc_id", *extra, "evidence", "score"]
+                [*columns, pa.array(evidence), pa.array(scale.chance(evidence))], ["doc_id", *extra, "evidence", "score"]
             )
 
     schema = ", ".join(x for x in ("doc_id long", kept, "evidence double", "score double") if x)
