@@ -116,7 +116,6 @@ def _tables(order: int, used: tuple[np.ndarray, np.ndarray, np.ndarray] | None)
 
 @dataclass
 class ToxicityModel:
-    """``shared`` and, per class, ``own`` tables by order; ``slope`` and ``offset`` turn
     """``shared`` and, per class, ``own`` tables by order; ``slope`` and ``offset`` turn
     evidence into a chance.  ``shipped`` is the copy that the executors have."""
 
