@@ -149,7 +149,7 @@ class ToxicityModel:
         return 1000 * total / np.maximum(sizes, 1)
 
     def chance(self, evidence: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-(self.slope * np.log1p(evidence) + self.offset)))
+        return 1 / (1 + np.exp(-np.clip(self.slope * np.log1p(evidence) + self.offset, -500, 500)))
 
 
 def train(documents: DataFrame, labelled: DataFrame, calibration_rows: int = 10_000) -> ToxicityModel:
@@ -178,12 +178,13 @@ def train(documents: DataFrame, labelled: DataFrame, calibration_rows: int = 10_
 
 
 def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of a slightly regularised logistic regression, by Newton's method."""
+    """Slope and offset of a slightly regularised logistic regression, by damped Newton steps."""
     columns, weights = np.stack([x, np.ones(len(x))], axis=1), np.array([1.0, -2.0])
-    for _ in range(25 if len(set(y.tolist())) > 1 else 0):
+    for _ in range(100 if len(set(y.tolist())) > 1 else 0):
         p = 1 / (1 + np.exp(-columns @ weights))
         slope = columns.T @ (y - p) - 0.1 * weights
-        weights = weights + np.linalg.solve((columns.T * (p * (1 - p))) @ columns + 0.1 * np.eye(2), slope)
+        step = np.linalg.solve((columns.T * (p * (1 - p))) @ columns + 0.1 * np.eye(2), slope)
+        weights = weights + step / max(1, np.abs(step).max())  # short steps can't overshoot
     return float(weights[0]), float(weights[1])
 
 
