@@ -18,6 +18,12 @@ def parse_day_first(col: str | Column) -> Column:
     return F.when(well_formed, parsed)
 
 
+def parse_iso(col: str | Column) -> Column:
+    """yyyy-mm-dd text to a date; other text or a day that does not exist gives null."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(c, "yyyy-MM-dd"))
+
+
 def decode_yyyymmdd(col: str | Column) -> Column:
     """An integer like 20230314 to a date; a day that does not exist gives null."""
     return F.to_date(decode_date_time(col, F.lit(0)))

@@ -34,9 +34,14 @@ def money_text(amount: Column, symbol: str = "$") -> Column:
     return F.concat(F.when(amount < 0, "-").otherwise(""), F.lit(symbol), F.format_number(F.abs(amount), 2))
 
 
+def whole_money_text(amount: Column, symbol: str = "$") -> Column:
+    """A decimal amount in whole units, halves to even, the sign after the symbol: '$1,234', '$-1,234', '$0'."""
+    return F.concat(F.lit(symbol), F.format_number(F.bround(amount, 0), 0))
+
+
 def cents_to_amount(cents: Column) -> Column:
     """Whole cents as an exact amount with two decimals."""
-    return (cents.cast("decimal(20,0)") / 100).cast("decimal(22,2)")
+    return (cents.cast("decimal(20,0)") * F.lit("0.01").cast("decimal(2,2)")).cast("decimal(20,2)")
 
 
 def percent_text(part: str, whole: str) -> Column:

@@ -9,12 +9,13 @@ Dates are day-first text and are parsed with the shared day-first parser.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.formats import ratio_hundredths
-from tillroll.functions.dates import parse_day_first
+from tillroll.functions.formats import cents_to_amount, percent_text, ratio_hundredths, whole_money_text
+from tillroll.functions.dates import parse_day_first, parse_iso
 from tillroll.operators.ranking import top_k
+from tillroll.sources.files import write_parquet
 from tillroll.sources.tables import Tables
 
 
@@ -256,3 +257,82 @@ def extract_dimension_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Customer refs whose descriptive attributes differ between rows."""
     t = Tables(spark, root)
     return customer_versions(t.store_extract).filter(F.col("n_versions") > 1)
+
+
+def customer_address_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each customer's addresses in time order, valid from one order date until before the next run's.
+
+    The day's line with the highest row_id gives the address of a day; lines without a
+    valid order date say nothing.  Moving back to an earlier address starts a new period."""
+    t = Tables(spark, root)
+    days = (
+        t.store_extract.select(
+            "customer_ref", parse_day_first("order_date").alias("day"), "row_id",
+            F.struct("city", "state", "region").alias("address"),
+        )
+        .where("day IS NOT NULL")
+        .groupBy("customer_ref", "day")
+        .agg(F.max_by("address", "row_id").alias("address"))
+    )
+    in_time = Window.partitionBy("customer_ref").orderBy("day")
+    before = F.lag("address").over(in_time)
+    return (
+        days.withColumn("moved", before.isNull() | (before != F.col("address")))
+        .where("moved")
+        .select(
+            "customer_ref", F.col("day").alias("valid_from"), F.lead("day").over(in_time).alias("valid_to"), "address.*"
+        )
+    )
+
+
+def chart_pack(spark: SparkSession, root: str, top: int = 5, days: int = 3) -> DataFrame:
+    """The bars and slices of the sales report's charts, each with its value and printed label."""
+    t = Tables(spark, root)
+    lines = extract_lines(t)
+
+    def money(chart: str, rows: DataFrame, item: str, value: str) -> DataFrame:
+        total = rows.groupBy(F.col(item).alias("item")).agg(F.round(exact_sum(value), 2).alias("total"))
+        return total.select(
+            F.lit(chart).alias("chart"), "item", F.col("item").alias("caption"),
+            F.col("total").cast("double").alias("value"), whole_money_text(F.col("total")).alias("label"),
+        )
+
+    products = lines.groupBy("product_ref").agg(F.sum("quantity").alias("units"), F.min("product_name").alias("name"))
+    best = top_k(products, [F.col("units").desc(), F.col("product_ref").asc()], top).select(
+        F.lit("top_products").alias("chart"), F.col("product_ref").alias("item"), F.col("name").alias("caption"),
+        F.col("units").cast("double").alias("value"), F.col("units").cast("string").alias("label"),
+    )
+    shipments = shipment_punctuality(spark, root, days).select(
+        (F.col("on_time_shipments") + F.col("late_shipments")).alias("all"),
+        F.inline(
+            F.array(
+                F.struct(F.lit("On Time").alias("item"), F.col("on_time_shipments").alias("n")),
+                F.struct(F.lit("Late").alias("item"), F.col("late_shipments").alias("n")),
+            )
+        ),
+    )
+    delay = shipments.select(
+        F.lit("shipment_delay").alias("chart"), "item", F.col("item").alias("caption"),
+        F.col("n").cast("double").alias("value"), percent_text("n", "all").alias("label"),
+    )
+    return (
+        money("segment_sales", lines, "segment", "sales")
+        .unionAll(money("category_profit", lines, "category", "profit"))
+        .unionAll(money("technology_profit", lines.where("category = 'Technology'"), "sub_category", "profit"))
+        .unionAll(best)
+        .unionAll(delay)
+    )
+
+
+def convert_invoices(invoices: DataFrame, failures: str) -> DataFrame:
+    """Add ``order_date``, ``date_ok`` and ``total_dollars`` to lines with ISO text dates and totals in cents.
+
+    A date that fails to parse is null and stops nothing; the folder ``failures`` gets
+    those lines with their text, replacing an earlier report."""
+    converted = invoices.withColumns(
+        {"order_date": parse_iso("date_text"), "total_dollars": cents_to_amount(F.col("total_cents"))}
+    ).withColumn("date_ok", F.col("order_date").isNotNull())
+    write_parquet(converted.where("NOT date_ok").select("row_id", "order_ref", "date_text"), failures)
+    return converted.select(
+        "row_id", "order_ref", "date_text", "order_date", "date_ok", "total_cents", "total_dollars"
+    )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tillroll.sources.storage import list_dirs, path_exists, write_new_text
 
@@ -116,20 +116,56 @@ class VersionedTable:
         return list_dirs(self.spark, self.base)
 
 
+def read_csv_with_null_text(
+    spark: SparkSession, path: str, schema: str, null_text: str, encoding: str = "UTF-8"
+) -> DataFrame:
+    """Read headed CSV in which ``null_text`` stands for null in columns of every type.
+
+    Empty fields are empty text, and null in columns of other types.  A value that
+    doesn't fit its declared type stops the read."""
+    fields = StructType.fromDDL(schema).fields
+    texts = (
+        spark.read.schema(StructType([StructField(f.name, StringType()) for f in fields]))
+        .options(**CSV_OPTIONS)
+        .option("emptyValue", "")
+        .option("encoding", encoding)
+        .option("multiLine", "true")
+        .option("mode", "FAILFAST")
+        .csv(path)
+    )
+
+    def typed(field: StructField):
+        text = F.coalesce(F.col(field.name), F.lit(""))
+        if not isinstance(field.dataType, StringType):
+            text = F.nullif(text, F.lit(""))
+        return F.nullif(text, F.lit(null_text)).cast(field.dataType).alias(field.name)
+
+    return texts.select(*[typed(f) for f in fields])
+
+
 def load_csv_folder(
     spark: SparkSession,
     folder: str,
     target: str,
     schemas: dict[str, str],
     encoding: str = "UTF-8",
+    null_text: str | None = None,
 ) -> list[str]:
-    """Turn a folder of headed CSV extracts, one sub-folder or file per table,
-    into the Parquet layout the jobs read (``<target>/<table>.parquet``).
+    """Turn a folder of headed CSV extracts into the Parquet layout the jobs read
+    (``<target>/<table>.parquet``), replacing the tables of an earlier load.
 
-    Each table is read with its declared schema, never inferred, so
-    identifiers keep leading zeros and money stays decimal.  Returns the
-    tables written.
+    A table is a file or folder of part files named ``<table>.csv`` or ``<table>``.  It is
+    read with its declared schema, never inferred, so identifiers keep leading zeros
+    and money stays decimal.  ``null_text``, such as NULL, is what stands for null;
+    without it, an unquoted empty field does.  Returns the tables written.
     """
     for name, schema in schemas.items():
-        write_parquet(read_csv(spark, f"{folder}/{name}", schema, encoding), f"{target}/{name}.parquet")
+        path = f"{folder}/{name}.csv"
+        if not path_exists(spark, path):
+            path = f"{folder}/{name}"
+        if null_text is None:
+            rows = read_csv(spark, path, schema, encoding)
+        else:
+            rows = read_csv_with_null_text(spark, path, schema, null_text, encoding)
+        write_parquet(rows, f"{target}/{name}.parquet")
     return list(schemas)
