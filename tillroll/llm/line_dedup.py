@@ -6,8 +6,8 @@ Lines that end in the same leaf with the same words between their variable field
 share a template.  A template that recurs in documents of several families is
 boilerplate and is dropped everywhere.
 
-A document's family is the least of its templates, which copies of a document
-mostly share.  So the lines of a text that was copied many times, whole or with
+A line's family is the least of the other templates in its document, which copies
+of a document mostly share, and which differs where only this line is common.  So the lines of a text that was copied many times, whole or with
 small changes, stay: finding copies of documents is another job's work.
 """
 
@@ -42,8 +42,13 @@ def recurring_templates(documents: DataFrame, least_words: int, families: int, s
         "doc_id", F.array_distinct(F.array_compact(templates_of(F.col("text"), least_words))).alias("held")
     )
     # the outer form, as the plain one would find the templates a second time to drop empty arrays
-    placed = held.select("doc_id", F.array_min("held").alias("family"), F.explode_outer("held").alias("template"))
-    placed = placed.where("template IS NOT NULL")
+    least = F.array_min("held")
+    placed = held.select(
+        "doc_id", least.alias("least"), F.array_min(F.array_remove("held", least)).alias("second"),
+        F.explode_outer("held").alias("template"),
+    ).where("template IS NOT NULL")
+    other = F.when(F.col("template") == F.col("least"), F.coalesce("second", "least")).otherwise(F.col("least"))
+    placed = placed.select("doc_id", other.alias("family"), "template")
     by_family = placed.groupBy("template", "family").agg(F.count("*").alias("documents"))
     dropped = (
         by_family.groupBy("template")
