@@ -1,14 +1,15 @@
-"""Removal of lines that recur across documents, by a tree of line templates.
+"""Removal of lines that recur across documents.
 
-A line goes down a tree of fixed depth: by its number of words, then by its leading
-words.  Words with a digit are variable fields, and every one counts as the same.
-Lines that end in the same leaf with the same words between their variable fields
-share a template.  A template that recurs in documents of several families is
+Every line has a template: the line with its variable fields, words with a digit,
+counted as the same.  A template that stands in documents of several classes is
 boilerplate and is dropped everywhere.
 
-A line's family is the least of the other templates in its document, which copies
-of a document mostly share, and which differs where only this line is common.  So the lines of a text that was copied many times, whole or with
-small changes, stay: finding copies of documents is another job's work.
+A document's class is the least of its own lines, those that few other texts share.
+Copies of a whole text count once, however many there are.  A long line whose first
+or last words recur is a changed copy and no own line, so documents that only repeat
+others, whole or with small changes, have no own line; together they count as one
+class.  So the lines of a text that was copied many times stay: finding copies of
+documents is another job's work.
 """
 
 from __future__ import annotations
@@ -16,63 +17,73 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-LEADING_WORDS = 3
+from tillroll.llm.storage import written_once
+
 # A word with a digit in it; linear in the length of the line.
 VARIABLE_FIELD = r"(?<!\S)[^\s\d]*+\d\S*+"
+# A line of twice as many words or more is also known by so many first and last words.
+END_WORDS = 6
 
 
-def templates_of(text: Column, least_words: int) -> Column:
-    """The template of each line as a 64-bit number; null for a line of fewer than ``least_words`` words."""
+def _general(text: Column) -> Column:
+    """The lines of a text, trimmed and with their variable fields masked."""
 
     def general(line: Column) -> Column:
         line = F.trim(line)
         return F.when(F.rlike(line, F.lit(r"\d")), F.regexp_replace(line, VARIABLE_FIELD, "<*>")).otherwise(line)
 
-    def template(line: Column) -> Column:
-        words = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1
-        leaf = F.xxhash64(words, F.substring_index(line, " ", LEADING_WORDS))
-        return F.when(words >= least_words, F.xxhash64(leaf, line))
+    return F.transform(F.split(text, "\n"), general)
 
-    return F.transform(F.transform(F.split(text, "\n"), general), template)
 
+def templates_of(text: Column) -> Column:
+    """The template of each line as a 64-bit number; null for an empty line."""
+    return F.transform(_general(text), lambda line: F.when(line != "", F.xxhash64(line)))
 
-def recurring_templates(documents: DataFrame, least_words: int, families: int, share: float) -> tuple[DataFrame, DataFrame]:
-    """Each document's distinct templates, and the templates to drop."""
-    held = documents.select(
-        "doc_id", F.array_distinct(F.array_compact(templates_of(F.col("text"), least_words))).alias("held")
-    )
-    # the outer form, as the plain one would find the templates a second time to drop empty arrays
-    least = F.array_min("held")
-    placed = held.select(
-        "doc_id", least.alias("least"), F.array_min(F.array_remove("held", least)).alias("second"),
-        F.explode_outer("held").alias("template"),
-    ).where("template IS NOT NULL")
-    other = F.when(F.col("template") == F.col("least"), F.coalesce("second", "least")).otherwise(F.col("least"))
-    placed = placed.select("doc_id", other.alias("family"), "template")
-    by_family = placed.groupBy("template", "family").agg(F.count("*").alias("documents"))
-    dropped = (
-        by_family.groupBy("template")
-        .agg(F.count("*").alias("families"), F.sum("documents").alias("documents"))
-        .where((F.col("families") >= families) & (F.col("families") >= share * F.col("documents")))
-        .select("template")
+
+def _lines(documents: DataFrame) -> DataFrame:
+    """Each document's distinct templates, with their number of words and, for long lines, both ends."""
+
+    def known(line: Column) -> Column:
+        words = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1
+        long = words >= 2 * END_WORDS
+        return F.struct(
+            F.xxhash64(line).alias("template"),
+            words.alias("words"),
+            F.when(long, F.xxhash64(F.lit("first"), F.substring_index(line, " ", END_WORDS))).alias("first"),
+            F.when(long, F.xxhash64(F.lit("last"), F.substring_index(line, " ", -END_WORDS))).alias("last"),
+        )
+
+    lines = F.transform(F.filter(_general(F.col("text")), lambda line: line != ""), known)
+    return documents.select("doc_id", F.xxhash64("text").alias("text_id"), F.explode(F.array_distinct(lines)).alias("line")).select(
+        "doc_id", "text_id", "line.*"
     )
-    return placed.select("doc_id", "template"), dropped
 
 
-def drop_recurring_lines(
-    documents: DataFrame, least_words: int = 5, families: int = 3, share: float = 0.1
-) -> DataFrame:
+def recurring_templates(lines: DataFrame, classes: int, short_words: int) -> DataFrame:
+    """The templates to drop."""
+    lines = lines.drop("doc_id").distinct()
+    keys = lines.select("text_id", "template", F.explode(F.array_compact(F.array("template", "first", "last"))).alias("key"))
+    shared = keys.select("text_id", "key").distinct().groupBy("key").count().where(F.col("count") >= classes).select("key")
+    repeated = keys.join(shared, "key", "left_semi").select("text_id", "template")
+    own = lines.join(repeated, ["text_id", "template"], "left_anti").groupBy("text_id").agg(F.min("template").alias("class"))
+    placed = lines.join(shared.withColumnRenamed("key", "template"), "template", "left_semi")
+    placed = placed.join(own, "text_id", "left").select("template", "words", F.coalesce("class", F.lit(0)).alias("class"))
+    placed = placed.where(F.col("words") >= short_words)
+    return placed.distinct().groupBy("template", "words").count().where(F.col("count") >= classes).select("template")
+
+
+def drop_recurring_lines(documents: DataFrame, classes: int = 3, short_words: int = 5) -> DataFrame:
     """Documents with their recurring lines taken out of ``text``, and ``dropped_lines``, their number.
 
-    A template is dropped from ``families`` families on, if there is at least one
-    to every ``1 / share`` documents that hold it.  Lines of fewer than ``least_words``
-    words stay.  Null and empty texts come back as they are, and so do all other
+    A template is dropped from ``classes`` classes of documents on; lines of fewer
+    than ``short_words`` words stay.  Null and empty texts come back as they are, and so do all other
     columns.  Repeated rows are treated alike."""
-    placed, dropped = recurring_templates(documents, least_words, families, share)
-    found = placed.join(dropped, "template").groupBy("doc_id").agg(F.collect_set("template").alias("__dropped"))
+    lines = written_once(_lines(documents), "line_templates")
+    dropped = recurring_templates(lines, classes, short_words)
+    found = lines.join(dropped, "template").groupBy("doc_id").agg(F.collect_set("template").alias("__dropped"))
     found = found.withColumnRenamed("doc_id", "__doc_id")
     joined = documents.join(found, F.col("doc_id").eqNullSafe(F.col("__doc_id")), "left")
-    lines = F.arrays_zip(F.split("text", "\n").alias("line"), templates_of(F.col("text"), least_words).alias("template"))
+    lines = F.arrays_zip(F.split("text", "\n").alias("line"), templates_of(F.col("text")).alias("template"))
     kept = F.filter(lines, lambda x: ~F.coalesce(F.array_contains("__dropped", x["template"]), F.lit(False)))
     cleaned = joined.withColumn("__kept", F.when(F.col("__dropped").isNotNull(), kept["line"]))
     cut = F.col("__kept").isNotNull()
