@@ -59,7 +59,7 @@ def _lines(documents: DataFrame) -> DataFrame:
     )
 
 
-def recurring_templates(lines: DataFrame, classes: int, short_words: int) -> DataFrame:
+def recurring_templates(lines: DataFrame, classes: int, short_words: int, short_classes: int) -> DataFrame:
     """The templates to drop."""
     lines = lines.drop("doc_id").distinct()
     keys = lines.select("text_id", "template", F.explode(F.array_compact(F.array("template", "first", "last"))).alias("key"))
@@ -68,18 +68,21 @@ def recurring_templates(lines: DataFrame, classes: int, short_words: int) -> Dat
     own = lines.join(repeated, ["text_id", "template"], "left_anti").groupBy("text_id").agg(F.min("template").alias("class"))
     placed = lines.join(shared.withColumnRenamed("key", "template"), "template", "left_semi")
     placed = placed.join(own, "text_id", "left").select("template", "words", F.coalesce("class", F.lit(0)).alias("class"))
-    placed = placed.where(F.col("words") >= short_words)
-    return placed.distinct().groupBy("template", "words").count().where(F.col("count") >= classes).select("template")
+    needed = F.when(F.col("words") < short_words, short_classes).otherwise(classes)
+    return placed.distinct().groupBy("template", "words").count().where(F.col("count") >= needed).select("template")
 
 
-def drop_recurring_lines(documents: DataFrame, classes: int = 3, short_words: int = 5) -> DataFrame:
+def drop_recurring_lines(
+    documents: DataFrame, classes: int = 3, short_words: int = 5, short_classes: int = 6
+) -> DataFrame:
     """Documents with their recurring lines taken out of ``text``, and ``dropped_lines``, their number.
 
-    A template is dropped from ``classes`` classes of documents on; lines of fewer
-    than ``short_words`` words stay.  Null and empty texts come back as they are, and so do all other
+    A template is dropped from ``classes`` classes of documents on, one of fewer than
+    ``short_words`` words from ``short_classes`` on, as short lines meet by chance.
+    Empty lines stay.  Null and empty texts come back as they are, and so do all other
     columns.  Repeated rows are treated alike."""
     lines = written_once(_lines(documents), "line_templates")
-    dropped = recurring_templates(lines, classes, short_words)
+    dropped = recurring_templates(lines, classes, short_words, short_classes)
     found = lines.join(dropped, "template").groupBy("doc_id").agg(F.collect_set("template").alias("__dropped"))
     found = found.withColumnRenamed("doc_id", "__doc_id")
     joined = documents.join(found, F.col("doc_id").eqNullSafe(F.col("__doc_id")), "left")
