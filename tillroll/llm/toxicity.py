@@ -2,13 +2,15 @@
 
 One model is trained on toxic documents, one on ordinary ones.  Both predict a
 byte from the four before it, by absolute discounting over 5-, 4- and 3-byte
-expressions of their own class.  Below that they back off to the same counts of
-all documents, so an expression too rare in either class costs both alike.
+expressions of their own class.  Below that they back off to 2 bytes and 1 byte of
+all documents, so an expression too rare in either class costs both alike.  Only
+5-byte expressions count by how often they occur; a shorter one counts by how many
+different bytes come before it, so a text copied many times weighs no more there.
 
 A word counts as evidence where the toxic model finds it at least ``DECISIVE``
 nats likelier than the ordinary one does; the score is a document's evidence per
-byte.  Counts are gathered in tables of a fixed size, by hash, so the models can
-be sent to every executor whatever the corpus holds.
+byte.  Spark counts every expression exactly.  The models grow with the variety of
+the labelled texts, not with their length, and every executor gets them whole.
 """
 
 from __future__ import annotations
@@ -22,21 +24,12 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.words import U64, lower_bytes, mix, slices, words_of
+from tillroll.llm.words import U64, lower_bytes, slices, words_of
 
 SHARED_ORDERS = (1, 2)
 CLASS_ORDERS = (3, 4, 5)
-BUCKETS = 1 << 19
 DISCOUNT = 0.75
 DECISIVE = 3.0
-COUNTS = "level int, bucket int, expression long, seen long"
-
-
-def _bucket(keys: np.ndarray, order: int) -> np.ndarray:
-    """Expressions of two bytes or fewer have a place of their own, longer ones share by hash."""
-    if order <= 2:
-        return keys.astype(np.int64)
-    return (mix(keys + U64(order)) >> U64(45)).astype(np.int64)
 
 
 def _expressions(data: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
@@ -55,93 +48,100 @@ def _of_order(found: np.ndarray, order: int) -> np.ndarray:
     return found & U64((1 << (8 * order)) - 1)
 
 
-def _count(orders: tuple[int, ...], labelled: bool):
-    """Count expressions; with labels, those of class c and order k are level 10 * c + k."""
+def _distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct expressions one byte longer than the longest shared ones."""
+    order = SHARED_ORDERS[-1] + 1
+    met = np.zeros(1 << (8 * order), dtype=bool)  # a place for each there can be
+    for batch in batches:
+        for first, last in slices(batch.column(0)):
+            words = words_of(batch.column(0)[first:last])
+            met[_of_order(_expressions(words.data, words.text_starts), order).astype(np.int64)] = True
+    yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(met))], ["expression"])
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each class's longest expressions and how often they occur, slice by slice."""
+    for batch in batches:
+        classes = batch.column(1).to_numpy(zero_copy_only=False)
+        for kind in np.unique(classes):
+            texts = batch.column(0).filter(pa.array(classes == kind))
+            for first, last in slices(texts):
+                words = words_of(texts[first:last])
+                found, seen = np.unique(_expressions(words.data, words.text_starts), return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(found), kind, np.int32)), pa.array(found.astype(np.int64)), pa.array(seen)],
+                    ["toxic", "expression", "seen"],
+                )
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: dict[int, np.ndarray] = {}
-        example: dict[int, np.ndarray] = {}
-        for batch in batches:
-            classes = batch.column(1).to_numpy(zero_copy_only=False) if labelled else np.zeros(len(batch), int)
-            for kind in np.unique(classes):
-                texts = batch.column(0).filter(pa.array(classes == kind))
-                for first, last in slices(texts):
-                    words = words_of(texts[first:last])
-                    found = _expressions(words.data, words.text_starts)
-                    for order in orders:
-                        keys, level = _of_order(found, order), 10 * int(kind) + order
-                        if level not in seen:
-                            seen[level] = np.zeros(BUCKETS, np.int64)
-                            example[level] = np.zeros(BUCKETS, np.int64)
-                        at = _bucket(keys, order)
-                        seen[level] += np.bincount(at, minlength=BUCKETS)
-                        np.maximum.at(example[level], at, keys.astype(np.int64))
-        for level, counts in seen.items():
-            used = np.flatnonzero(counts)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(np.full(len(used), level, np.int32)),
-                    pa.array(used.astype(np.int32)),
-                    pa.array(example[level][used]),
-                    pa.array(counts[used]),
-                ],
-                [x.split()[0] for x in COUNTS.split(", ")],
-            )
 
-    return count
+@dataclass
+class Shares:
+    """A share per expression, in the order of ``keys``; ``other`` is that of all the rest."""
 
+    keys: np.ndarray
+    values: np.ndarray
+    other: float
 
-def _gathered(counts: DataFrame) -> dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Per level the used buckets, an expression in each and the counts: at most BUCKETS a level."""
-    rows = counts.groupBy("level", "bucket").agg(F.max("expression"), F.sum("seen")).toArrow()
-    level, bucket, expression, seen = (rows.column(i).to_numpy() for i in range(4))
-    return {int(v): tuple(x[level == v] for x in (bucket, expression, seen)) for v in np.unique(level)}
+    def of(self, wanted: np.ndarray) -> np.ndarray:
+        if not len(self.keys):
+            return np.full(len(wanted), self.other, np.float32)
+        at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
+        return np.where(self.keys[at] == wanted, self.values[at], np.float32(self.other))
 
 
-def _tables(order: int, used: tuple[np.ndarray, np.ndarray, np.ndarray] | None) -> tuple[np.ndarray, np.ndarray]:
+def _shares(keys: np.ndarray, seen: np.ndarray) -> tuple[Shares, Shares]:
     """Absolute discounting: the share each expression keeps after its context, and the
     share each context gives to the shorter expression (all of it if never met)."""
-    places = BUCKETS if order > 2 else 1 << 16
-    kept, given = np.zeros(places, np.float32), np.ones(places, np.float32)
-    if used is not None:
-        bucket, expression, seen = used
-        context = _bucket(expression.astype(U64) >> U64(8), order + 10 if order > 2 else order)
-        totals = np.bincount(context, seen, places)
-        kinds = np.bincount(context, minlength=places)
-        met = totals > 0
-        given[met] = DISCOUNT * kinds[met] / totals[met]
-        kept[bucket] = (seen - DISCOUNT) / totals[context]
-    return kept, given
+    contexts, context, kinds = np.unique(keys >> U64(8), return_inverse=True, return_counts=True)
+    totals = np.bincount(context, seen, len(contexts))
+    kept = ((seen - DISCOUNT) / totals[context]).astype(np.float32)
+    return Shares(keys, kept, 0.0), Shares(contexts, (DISCOUNT * kinds / totals).astype(np.float32), 1.0)
+
+
+def _by_order(orders: tuple[int, ...], keys: np.ndarray, seen: np.ndarray) -> list[tuple[Shares, Shares]]:
+    """The shares of each order, from the counts of the longest.  Each shorter expression
+    counts once for every different byte before it."""
+    at = np.argsort(keys)
+    keys, seen = keys[at].astype(U64), seen[at]
+    found = [_shares(keys, seen)]
+    for order in orders[-2::-1]:
+        keys, seen = np.unique(_of_order(keys, order), return_counts=True)
+        found.append(_shares(keys, seen))
+    return found[::-1]
 
 
 @dataclass
 class ToxicityModel:
-    """``shared`` and, per class, ``own`` tables by order; ``slope`` and ``offset`` turn
+    """``shared`` and, per class, ``own`` shares by order; ``slope`` and ``offset`` turn
     evidence into a chance.  ``shipped`` is the copy that the executors have."""
 
-    shared: list[tuple[np.ndarray, np.ndarray]]
-    own: list[list[tuple[np.ndarray, np.ndarray]]]
+    shared: list[tuple[Shares, Shares]]
+    own: list[list[tuple[Shares, Shares]]]
     slope: float = 1.0
     offset: float = 0.0
     shipped: Broadcast | None = None
 
+    def _nats(self, found: np.ndarray) -> np.ndarray:
+        """How much likelier the toxic model finds the last byte of each expression."""
+
+        def likelihood(shares: list[tuple[Shares, Shares]], orders: tuple[int, ...], p: np.ndarray) -> np.ndarray:
+            for order, (kept, given) in zip(orders, shares):
+                keys = _of_order(found, order)
+                p = kept.of(keys) + given.of(keys >> U64(8)) * p
+            return p
+
+        base = likelihood(self.shared, SHARED_ORDERS, np.full(len(found), 1 / 256, np.float32))
+        ordinary, toxic = (likelihood(own, CLASS_ORDERS, base) for own in self.own)
+        return np.log(toxic / ordinary)
+
     def evidence(self, texts: pa.Array) -> np.ndarray:
         """Decisive nats per 1000 bytes of each text; 0 for one without words."""
         words = words_of(texts)
         if not len(words.starts):
             return np.zeros(len(texts))
-        found = _expressions(words.data, words.text_starts)
-        base = np.full(len(found), 1 / 256, np.float32)
-        for order, (kept, given) in zip(SHARED_ORDERS, self.shared):
-            keys = _of_order(found, order)
-            base = kept[_bucket(keys, order)] + given[_bucket(keys >> U64(8), order)] * base
-        likelihoods = [base, base]
-        for i, order in enumerate(CLASS_ORDERS):
-            keys = _of_order(found, order)
-            at, context = _bucket(keys, order), _bucket(keys >> U64(8), order + 10)
-            likelihoods = [own[i][0][at] + own[i][1][context] * p for own, p in zip(self.own, likelihoods)]
-        sums = np.zeros(len(found) + 1)
-        np.cumsum(np.log(likelihoods[1] / likelihoods[0]), dtype=np.float64, out=sums[1:])
+        found = pa.array(_expressions(words.data, words.text_starts)).dictionary_encode()
+        sums = np.zeros(len(words.data) + 1)
+        np.cumsum(self._nats(found.dictionary.to_numpy())[found.indices.to_numpy()], dtype=np.float64, out=sums[1:])
         nats = sums[words.ends] - sums[words.starts]
         owners = np.repeat(np.arange(len(texts)), words.counts)
         total = np.bincount(owners, np.where(nats >= DECISIVE, nats, 0.0), len(texts))
@@ -162,13 +162,17 @@ def train(documents: DataFrame, labelled: DataFrame, calibration_rows: int = 10_
     texts = documents.select("doc_id", "text").where("text IS NOT NULL")
     labels = labelled.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     labels = labels.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(5)))
-    shared = _gathered(texts.select("text").mapInArrow(_count(SHARED_ORDERS, False), COUNTS))
+    longer = texts.select("text").mapInArrow(_distinct, "expression long").distinct()
+    ending = F.col("expression").bitwiseAND(F.lit((1 << (8 * SHARED_ORDERS[-1])) - 1)).alias("ending")
+    shared = longer.groupBy(ending).count().toArrow()
     known = texts.join(labels.where("part > 0"), "doc_id").select("text", "toxic")
-    own = _gathered(known.mapInArrow(_count(CLASS_ORDERS, True), COUNTS))
-    both = all(10 * c + CLASS_ORDERS[0] in own for c in (0, 1))
+    counts = known.mapInArrow(_count, "toxic int, expression long, seen long")
+    counts = counts.groupBy("toxic", "expression").agg(F.sum("seen")).toArrow()
+    toxic, expression, seen = (counts.column(i).to_numpy() for i in range(3))
+    both = len(np.unique(toxic)) == 2
     model = ToxicityModel(
-        [_tables(k, shared.get(k)) for k in SHARED_ORDERS],
-        [[_tables(k, own.get(10 * c + k) if both else None) for k in CLASS_ORDERS] for c in (0, 1)],
+        _by_order(SHARED_ORDERS, *(x.to_numpy() for x in shared.columns)),
+        [_by_order(CLASS_ORDERS, expression[toxic == c], seen[toxic == c]) if both else [] for c in (0, 1)],
     )
     rest = labels.where("part = 0").orderBy(F.xxhash64("doc_id", F.lit(1))).limit(calibration_rows)
     rows = evidence_of(texts.join(rest, "doc_id").select("doc_id", "text", "toxic"), model, "toxic int").toArrow()
@@ -190,7 +194,7 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
 
 def evidence_of(documents: DataFrame, model: ToxicityModel, kept: str = "") -> DataFrame:
     """Per row its ``doc_id``, further columns that ``kept`` declares, ``evidence`` and ``score``."""
-    if model.shipped is None:  # tables of a fixed size, sent once
+    if model.shipped is None:  # sent once
         model.shipped = documents.sparkSession.sparkContext.broadcast(replace(model))
     shipped, scale = model.shipped, ToxicityModel([], [], model.slope, model.offset)
     extra = [x.split()[0] for x in kept.split(", ") if x]
