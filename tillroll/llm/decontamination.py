@@ -4,7 +4,8 @@ A seed is a fixed mask over neighbouring words: it hashes the words at its marke
 places and ignores the others, so a passage is still found where single words were
 replaced.  Documents whose seed hashes occur in the benchmark are compared with
 that benchmark item word by word around the hit.  An overlap counts from ``LEAST``
-words on in which most words agree.
+words on in which most words agree, or if it has four fifths of the item's words.
+Items of fewer than ``LONG`` words have seeds of their own, which miss no such copy.
 
 The benchmark is read in blocks of a bounded size; each block's seeds go to every
 executor, and the documents pass by without a shuffle.
@@ -14,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -28,14 +30,22 @@ SEEDS = tuple(tuple(i for i, mark in enumerate(mask) if mark == "1") for mask in
 SPAN = len(MASKS[0])
 LEAST = 13
 SHORTEST = 5
+LONG = 18
 MISMATCH = 2
 BLOCK_BYTES = 16 << 20
 OVERLAPS = "doc_id long, item_id long, first_word long, last_word long, equal_words long"
 
 
+def _short_seeds(size: int) -> list[tuple[int, ...]]:
+    """Marked places for an item of ``size`` words.  With a fifth of the words replaced, two of
+    the blocks it is cut into are still whole, and every two blocks make a seed."""
+    blocks = np.array_split(np.arange(size), size // 5 + 2)
+    return [tuple(np.concatenate(pair).tolist()) for pair in combinations(blocks, 2)]
+
+
 @dataclass
 class Benchmark:
-    """A block's words and sorted seeds; ``short`` has the whole items below SPAN words by length."""
+    """A block's words and sorted seeds."""
 
     item_ids: list
     hashes: np.ndarray
@@ -48,11 +58,16 @@ def _benchmark(items: pa.Table) -> Benchmark:
     words = words_of(texts, split_at_signs=True)
     counts = words.counts
     seeds = []
-    shapes = [(seed, n) for n, seed in enumerate(SEEDS)]
-    shapes += [(tuple(range(size)), 100 + size) for size in range(SHORTEST, SPAN) if (counts == size).any()]
-    for shape, number in shapes:
-        wanted = counts == len(shape) if number >= 100 else counts >= SPAN
-        places = [np.arange(words.bounds[i], words.bounds[i + 1] - shape[-1]) for i in np.flatnonzero(wanted)]
+    shapes = [(seed, n, None) for n, seed in enumerate(SEEDS)]
+    for size in range(SHORTEST, LONG):
+        if (counts == size).any():
+            shapes += [(seed, 100 * size + n, size) for n, seed in enumerate(_short_seeds(size))]
+    for shape, number, size in shapes:
+        if size is None:
+            places = [np.arange(words.bounds[i], words.bounds[i + 1] - shape[-1]) for i in np.flatnonzero(counts >= SPAN)]
+        else:
+            places = [words.bounds[:-1][counts == size] + shape[0]]
+            shape = tuple(place - shape[0] for place in shape)
         places = np.concatenate(places) if places else np.zeros(0, np.int64)
         keys = windows(words.hashes, shape, number)[places] if len(places) else np.zeros(0, U64)
         order = np.argsort(keys, kind="stable")
@@ -93,7 +108,11 @@ def _overlaps(known: Benchmark, texts: pa.Array) -> Iterator[tuple[int, int, int
         last = min(known.bounds[i + 1], words.bounds[t + 1] - shift)
         equal = known.hashes[first:last] == words.hashes[first + shift : last + shift]
         start, end, same = _best_run(equal)
-        if end - start >= min(LEAST, known.bounds[i + 1] - known.bounds[i]):
+        size = known.bounds[i + 1] - known.bounds[i]
+        if end - start < min(LEAST, size) and 5 * equal.sum() >= 4 * size:
+            places = np.flatnonzero(equal)
+            start, end, same = int(places[0]), int(places[-1]) + 1, len(places)
+        if end - start >= min(LEAST, size) or 5 * same >= 4 * size:
             begin = int(first + shift + start - words.bounds[t])
             yield t, i, begin, begin + end - start - 1, same
 
@@ -103,8 +122,8 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     the document's first and last word there and how many words are equal.
 
     Case and punctuation don't count.  An overlap has 13 words or more, with at most
-    about one in three replaced; an item with fewer words has to occur whole, and one
-    with fewer than 5 is left out, as are null texts.  Repeated rows repeat their overlaps."""
+    about one in three replaced, or four fifths of the item's words in their places.  An
+    item with fewer than 5 words is left out, as are null texts.  Repeated rows repeat their overlaps."""
     spark = documents.sparkSession
     items = benchmark.where("text IS NOT NULL").select(F.col("item_id").cast("long").alias("item_id"), "text")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
