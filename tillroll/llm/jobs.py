@@ -3,11 +3,18 @@ operator with production parameters and returns the full result."""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import decontamination, exact_search, line_dedup, near_dedup, packing, quality, secrets, token_files, toxicity, url_filter
+from tillroll.llm import (
+    decontamination, exact_search, lexical_search, line_dedup, mixing, near_dedup, packing, quality, secrets, token_files,
+    toxicity, url_filter, vector_codes,
+)
+from tillroll.llm.storage import written_once
 from tillroll.llm.tokens import default_tokenizer
+from tillroll.operators.ranking import consecutive_ids
 from tillroll.sources.storage import new_run_dir
 
 
@@ -117,3 +124,33 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Every document's group of near-duplicates and whether it is the one to keep."""
     found = near_dedup.near_duplicates(_table(spark, root, "documents"), size=4, percent=80)
     return found.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 documents that share most with each benchmark item, weighted by how rare the terms are."""
+    return lexical_search.ranked(_table(spark, root, "documents"), _table(spark, root, "benchmark"), 20)
+
+
+def coded_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding as 16 bytes, with what the codes lose per vector and per label."""
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    scaled = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    vectors = _table(spark, root, "embeddings").where(finite).select("vec_id", "label", scaled.alias("vector"))
+    coded, books = vector_codes.encode(vectors, parts=16, entries=64, rounds=2)
+    coded = written_once(coded, "coded_embeddings")
+    by_label = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
+    """One and a half epochs over all documents, their sources weighted 3, 1 and 2 in turn and none
+    repeated more than twice."""
+    documents = _table(spark, root, "documents").select("doc_id", "source", "text")
+    sources = documents.select(F.isnull("source").alias("last"), "source").distinct()
+    placed = consecutive_ids(sources, ["last", "source"], "place", start=0)
+    weights = placed.select("source", F.element_at(F.array(F.lit(3), F.lit(1), F.lit(2)), (F.col("place") % 3 + 1).cast("int")).alias("weight"))
+    mixed = mixing.mix(documents, weights, epochs=1.5, most_epochs=2.0)
+    return mixed.select("doc_id", "size", "source_size", "target", "taken")

@@ -99,11 +99,14 @@ def slices(texts: pa.Array, most_bytes: int = SLICE_BYTES) -> Iterator[tuple[int
         first = last
 
 
-def words_of(texts: pa.Array, split_at_signs: bool = False) -> Words:
-    """``split_at_signs``: ASCII punctuation parts words too and belongs to none."""
+def words_of(texts: pa.Array, split_at_signs: bool = False, breaks: np.ndarray | None = None) -> Words:
+    """``split_at_signs``: ASCII punctuation parts words too and belongs to none.
+    ``breaks``: a flag per byte value, set for those that part words instead."""
     data, offsets = _buffers(texts)
     n = len(data)
-    inside = ~(_SPACE_OR_SIGN if split_at_signs else _SPACE)[data]
+    if breaks is None:
+        breaks = _SPACE_OR_SIGN if split_at_signs else _SPACE
+    inside = ~breaks[data]
     before = np.zeros(n, dtype=bool)
     before[1:] = inside[:-1]
     begins = offsets[:-1]
