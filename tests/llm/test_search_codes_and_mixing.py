@@ -61,11 +61,11 @@ def test_ranked_search_of_empty_tables(spark):
 
 def test_search_skips_blocks_by_their_summaries():
     """A question about a few documents scores only a small part of a long posting list."""
-    docs, width = 2000, 40
+    docs, partners = 2000, [np.arange(40)] * 40
     pairs = sorted({(d, t) for d in range(docs) for t in (0, 1 + d * 30 // docs)} | {(7, 35), (9, 35), (1999, 35)})
     rows, terms = np.array(pairs).T
-    index = lexical_search._shard(np.arange(docs), rows, terms, np.full(len(rows), 500_000), width)
-    shard, read = lexical_search.Shard(index, 0, width), []
+    index = lexical_search._shard(np.arange(docs), rows, terms, np.full(len(rows), 500_000), partners)
+    shard, read = lexical_search.Shard(index, 0, partners), []
 
     class Watched:
         def __getitem__(self, at):

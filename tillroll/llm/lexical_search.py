@@ -3,8 +3,8 @@
 The index holds the terms that the questions use.  It is cut by documents into shards, so a term
 that every document has is spread over all of them.  In a shard, the documents of a term's posting
 list are clustered by similarity, and each cluster is a block with a summary: the greatest
-value that any of its documents has in each term.  A question's product with a summary is at least
-the score of every document in the block.  A search goes through a question's terms from the
+value that any of its documents has in each term that some question uses together with the list's.
+A question's product with a summary is at least the score of every document in the block.  A search goes through a question's terms from the
 weightiest on, skips the blocks whose bound stays below the kth score so far, scores the documents
 of the others in full, and stops when the terms left can't reach that score together.
 
@@ -30,7 +30,8 @@ from tillroll.llm.words import slices, words_of
 TERM_BREAKS = np.zeros(256, dtype=bool)
 TERM_BREAKS[[*range(0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)]] = True
 MOST_TERMS = 8192
-SHARD_CELLS = 1 << 24
+SHARD_CELLS = 1 << 23
+SLICE_BYTES = 2 << 20
 BLOCK = 128
 SKETCH = 32
 # A term's value in a document is below 10^6; a summary has it in this many times fewer steps.
@@ -58,6 +59,18 @@ class Questions:
         own = [np.unique(places[a:b], return_counts=True) for a, b in zip(words.bounds, words.bounds[1:])]
         return cls(vocabulary, [t for t, _ in own], [n for _, n in own])
 
+    def partners(self) -> list[np.ndarray]:
+        """Per term, the terms of all items that use it; items that share terms share the arrays."""
+        using: list[list[int]] = [[] for _ in self.vocabulary]
+        for i, terms in enumerate(self.terms):
+            for term in terms:
+                using[term].append(i)
+        known: dict[tuple[int, ...], np.ndarray] = {}
+        for items in map(tuple, using):
+            if items not in known:
+                known[items] = self.terms[items[0]] if len(items) == 1 else np.unique(np.concatenate([self.terms[i] for i in items]))
+        return [known[tuple(items)] for items in using]
+
 
 @dataclass
 class Collection:
@@ -81,7 +94,7 @@ class Collection:
 def _counted(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Each text's number of terms, and the known terms in it: text, term, and how many times."""
     lengths, cells, times = [], [], []
-    for first, last in slices(texts):
+    for first, last in slices(texts, SLICE_BYTES):
         words = words_of(texts[first:last], breaks=TERM_BREAKS)
         lengths.append(words.counts)
         places = np.searchsorted(vocabulary, words.hashes)
@@ -131,8 +144,11 @@ def clusters(points: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
     return order, np.flatnonzero(np.diff(nearest[order], prepend=-1))
 
 
-def _shard(doc_ids: np.ndarray, docs: np.ndarray, terms: np.ndarray, parts: np.ndarray, width: int) -> pa.RecordBatch:
+def _shard(
+    doc_ids: np.ndarray, docs: np.ndarray, terms: np.ndarray, parts: np.ndarray, partners: list[np.ndarray]
+) -> pa.RecordBatch:
     """The index of some documents: their terms with values, and the blocks of every term's list."""
+    width = len(partners)
     bounds = np.searchsorted(docs, np.arange(len(doc_ids) + 1))
     steps = np.zeros((len(doc_ids), width), dtype=np.uint8)
     steps[docs, terms] = -(-parts // STEP)
@@ -143,14 +159,14 @@ def _shard(doc_ids: np.ndarray, docs: np.ndarray, terms: np.ndarray, parts: np.n
     lists, firsts = np.unique(terms[by_term], return_index=True)
     postings = docs[by_term]
     list_blocks, block_docs, summaries = [0], [0], []
-    for first, last in zip(firsts, np.append(firsts, len(terms))[1:]):
+    for term, first, last in zip(lists, firsts, np.append(firsts, len(terms))[1:]):
         own = postings[first:last]
         order, starts = clusters(sketches[own], BLOCK)
         postings[first:last] = own[order]
-        summaries.append(np.maximum.reduceat(steps[own[order]], starts, axis=0))
+        summaries.append(np.maximum.reduceat(steps[own[order][:, None], partners[term]], starts, axis=0).ravel())
         block_docs.extend(first + np.append(starts, len(own))[1:])
         list_blocks.append(len(block_docs) - 1)
-    summaries = np.concatenate(summaries) if summaries else np.zeros((0, width), np.uint8)
+    summaries = np.concatenate([np.zeros(0, np.uint8), *summaries])
     columns = (
         doc_ids, bounds.astype(np.int32), terms.astype(np.int32), parts.astype(np.int32), lists.astype(np.int32),
         np.array(list_blocks, np.int32), np.array(block_docs, np.int32), postings.astype(np.int32), summaries,
@@ -160,49 +176,51 @@ def _shard(doc_ids: np.ndarray, docs: np.ndarray, terms: np.ndarray, parts: np.n
     )
 
 
-def build_index(documents: DataFrame, vocabulary: np.ndarray, collection: Collection) -> DataFrame:
-    """Write the shards of an index over the terms of ``vocabulary``, a row each.
+def build_index(documents: DataFrame, questions: Questions, collection: Collection) -> DataFrame:
+    """Write the shards of an index for ``questions``, a row each.
 
     A shard has as many documents as keep its table of documents and terms within a fixed size."""
-    width = len(vocabulary)
-    most = max(SHARD_CELLS // max(width, 1), 1)
+    most = max(SHARD_CELLS // max(len(questions.vocabulary), 1), 1)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, held = [], 0
+        partners, waiting, held = questions.partners(), [], 0
         for batch in batches:
             ids = batch.column(0).to_numpy()
-            lengths, docs, terms, times = _counted(batch.column(1), vocabulary)
+            lengths, docs, terms, times = _counted(batch.column(1), questions.vocabulary)
             parts = collection.parts(times, lengths[docs])
             for first in range(0, len(ids), most):
                 last = min(first + most, len(ids))
                 if held + last - first > most:
-                    yield _joined(waiting, width)
+                    yield _joined(waiting, partners)
                     waiting, held = [], 0
                 a, b = np.searchsorted(docs, [first, last])
                 waiting.append((ids[first:last], docs[a:b] - first + held, terms[a:b], parts[a:b]))
                 held += last - first
         if held:
-            yield _joined(waiting, width)
+            yield _joined(waiting, partners)
 
     known = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
     return written_once(known.mapInArrow(build, INDEX), "lexical_index")
 
 
-def _joined(waiting: list[tuple], width: int) -> pa.RecordBatch:
-    return _shard(*[np.concatenate(column) for column in zip(*waiting)], width)
+def _joined(waiting: list[tuple], partners: list[np.ndarray]) -> pa.RecordBatch:
+    return _shard(*[np.concatenate(column) for column in zip(*waiting)], partners)
 
 
 class Shard:
     """A stored shard, ready for questions."""
 
-    def __init__(self, batch: pa.RecordBatch, row: int, width: int):
+    def __init__(self, batch: pa.RecordBatch, row: int, partners: list[np.ndarray]):
+        width = len(partners)
         kinds = (np.int64, *[np.int32] * 7, np.uint8)
         stored = [np.frombuffer(c[row].as_py(), kind) for c, kind in zip(batch.columns, kinds)]
-        self.ids, bounds, terms, parts, lists, self.list_blocks, self.block_docs, self.docs, summaries = stored
+        self.ids, bounds, terms, parts, lists, self.list_blocks, self.block_docs, self.docs, self.summaries = stored
         self.values = np.zeros((len(self.ids), width), dtype=np.int32)
         self.values[np.repeat(np.arange(len(self.ids)), np.diff(bounds)), terms] = parts
         self.greatest = self.values.max(axis=0, initial=0).astype(np.int64)
-        self.summaries = summaries.reshape(-1, width)
+        self.partners = partners
+        sizes = np.diff(self.list_blocks) * [len(partners[t]) for t in lists]
+        self.list_summaries = np.append(0, np.cumsum(sizes)).astype(np.int64)
         self.list_of = np.full(width, -1)
         self.list_of[lists] = np.arange(len(lists))
 
@@ -216,8 +234,11 @@ class Shard:
             needed = scores[-1] if len(scores) == k else 1
             if rest < max(needed, 1):
                 break
-            first, last = self.list_blocks[self.list_of[term] : self.list_of[term] + 2]
-            bounds = self.summaries[first:last, terms].astype(np.int64) @ weights * STEP
+            own = self.list_of[term]
+            first, last = self.list_blocks[own : own + 2]
+            summaries = self.summaries[self.list_summaries[own] : self.list_summaries[own + 1]].reshape(last - first, -1)
+            asked = np.searchsorted(self.partners[term], terms)
+            bounds = summaries[:, asked].astype(np.int64) @ weights * STEP
             open_blocks = first + np.flatnonzero(bounds >= needed)
             if not len(open_blocks):
                 continue
@@ -235,10 +256,10 @@ class Shard:
 def _search(questions: Questions, weights: np.ndarray, k: int):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         none = np.zeros(0, dtype=np.int64)
-        best = [(none, none)] * len(questions.terms)
+        best, partners = [(none, none)] * len(questions.terms), questions.partners()
         for batch in batches:
             for row in range(len(batch)):
-                shard = Shard(batch, row, len(questions.vocabulary))
+                shard = Shard(batch, row, partners)
                 for i, (terms, repeats) in enumerate(zip(questions.terms, questions.repeats)):
                     best[i] = shard.search(terms, repeats * weights[terms], k, *best[i])
         items = np.repeat(np.arange(len(best), dtype=np.int32), [len(ids) for ids, _ in best])
@@ -279,7 +300,7 @@ def ranked(documents: DataFrame, items: DataFrame, k: int = 20) -> DataFrame:
     results = [spark.createDataFrame([], f"item_id long, {FOUND}")]
     for ids, questions in _question_blocks(asked):
         collection = collection_of(documents, questions.vocabulary)
-        index = build_index(documents, questions.vocabulary, collection)
+        index = build_index(documents, questions, collection)
         found = index.mapInArrow(_search(questions, collection.weights(), k), FOUND)
         names = spark.createDataFrame([(i, item_id) for i, item_id in enumerate(ids)], "item int, item_id long")
         results.append(found.join(F.broadcast(names), "item").select("item_id", "item", "doc_id", "score"))
