@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def work_area(spark: SparkSession) -> str:
@@ -39,6 +39,16 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_area(spark)}/tillroll/{job}/{uuid.uuid4().hex}"
 
 
+def written_once(rows: DataFrame, job: str) -> DataFrame:
+    """Write ``rows`` to a new folder under the shared work area and read them back.
+
+    Later steps start from stored rows, whichever executors are lost meanwhile, and a join on
+    them can still be split by adaptive execution where one key has many rows."""
+    path = new_run_dir(rows.sparkSession, job)
+    rows.write.option("compression", "zstd").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _fs_and_path(spark: SparkSession, path: str):
     jvm = spark._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
