@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.operators.versions import latest_version
 from tillroll.plans import loads
 from tillroll.sources.files import VersionedTable
+from tillroll.sources.monthly import month_of
 from tillroll.sources.tables import SCHEMAS, schema_of
 from tillroll.streaming.feeds import count_daily_units, merge_order_feed
 from tables import money, ts, write_tables
@@ -54,8 +55,9 @@ def test_retail_tables_load_rules_and_rerun(spark, retail_root, tmp_path):
 
 
 def test_upsert_is_idempotent_and_order_independent(spark, retail_root, tmp_path):
-    table = VersionedTable(spark, str(tmp_path / "state"))
+    table = loads.orders_by_month(spark, str(tmp_path / "state"))
     feed = spark.read.schema(SCHEMAS["shop_orders"]).parquet(f"{retail_root}/shop_orders.parquet")
+    feed = feed.withColumn("month", month_of("order_datetime"))
     newest_first = feed.filter(F.col("status") == "refunded")
     loads.upsert_latest(table, newest_first, ["order_id"], "updated_at")
     loads.upsert_latest(table, feed, ["order_id"], "updated_at")
@@ -65,6 +67,32 @@ def test_upsert_is_idempotent_and_order_independent(spark, retail_root, tmp_path
     assert dict((r[0], r[5]) for r in once) == {1: "refunded", 2: "paid", 3: "void"}
 
 
+def _files(folder):
+    return {str(p.relative_to(folder)): p.stat().st_mtime_ns for p in folder.rglob("*.parquet")}
+
+
+def test_a_late_refund_rewrites_only_the_month_of_its_order(spark, tmp_path):
+    table = loads.orders_by_month(spark, str(tmp_path / "state"))
+
+    def merge(*rows, step=None):
+        batch = spark.createDataFrame(rows, schema_of("shop_orders")).withColumn("month", month_of("order_datetime"))
+        return loads.upsert_latest(table, batch, ["order_id"], "updated_at", step)
+
+    april = (9, 10, 1, 1, ts("2023-04-02 09:00:00"), "paid", "card", None, ts("2023-04-02 09:00:00"))
+    assert merge(ORDERS[0], ORDERS[1], april) == ["2023-03", "2023-04"]
+    before = _files(tmp_path / "state" / "months")
+    assert merge(ORDERS[3], april) == ["2023-03"]
+    after = _files(tmp_path / "state" / "months")
+    assert {f for f in before if "2023-04" in f} == {f for f in after if after[f] == before.get(f)}
+    assert merge(ORDERS[3], ORDERS[0], april) == [] and _files(tmp_path / "state" / "months") == after
+    # a stop in the middle of publishing: the month is gone, the staged step is whole
+    table.stage(table.read(["2023-03"]), "stopped")
+    for path in (tmp_path / "state" / "months" / "month=2023-03").iterdir():
+        path.unlink()
+    assert merge(ORDERS[3], step="stopped") == []
+    assert {r.order_id: r.status for r in table.read().collect()} == {1: "refunded", 2: "paid", 9: "paid"}
+
+
 def test_uncommitted_version_is_invisible(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path / "t"))
     table.write(spark.range(3))

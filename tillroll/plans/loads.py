@@ -22,7 +22,8 @@ from tillroll.operators.versions import latest_version
 from tillroll.plans.extract import customer_versions
 from tillroll.plans.retail import ORDER_STATUSES, PAYMENT_METHODS, current_orders
 from tillroll.sources.files import VersionedTable, read_csv, write_csv, write_parquet
-from tillroll.sources.storage import new_run_dir
+from tillroll.sources.monthly import MonthlyTable, month_of, months_in
+from tillroll.sources.storage import new_run_dir, written_once
 from tillroll.sources.tables import RETAIL_TABLES, SCHEMAS, Tables
 
 # Independent table loads submitted at the same time.
@@ -230,24 +231,42 @@ def extract_normalize_load(spark: SparkSession, root: str, target: str | None =
 
 
 def upsert_latest(
-    table: VersionedTable, batch: DataFrame, keys: list[str], version: str, at: int | None = None
-) -> int:
+    table: MonthlyTable, batch: DataFrame, keys: list[str], version: str, step: str | None = None
+) -> list[str]:
     """Merge ``batch`` into the table, keeping the row with the greatest ``version`` per key.
 
-    The new state is written as a new version, never over its own input; a
-    replay of the same rows gives the same state.
+    ``batch`` has the table's columns, ``month`` included; a key's month never changes.  Only months
+    with a row that is newer than the stored one are rewritten.  They are returned, so merging the
+    same rows again returns none.  A step that was stopped while it was published is completed first
+    when it is named again.
     """
-    current = table.read()
-    merged = batch if current is None else current.unionByName(batch)
-    return table.write(latest_version(merged, keys, version), at)
+    step = step or uuid.uuid4().hex
+    if table.is_staged(step):
+        table.publish(step)
+    arrived = written_once(latest_version(batch, keys, version), "upsert")
+    stored = table.read(months_in(arrived))
+    known = stored.select(*keys, F.col(version).alias("_stored_version"))
+    newer = F.col("_stored_version").isNull() | (F.col(version) > F.col("_stored_version"))
+    changed = written_once(arrived.join(known, keys, "left").where(newer).select(*batch.columns), "upsert")
+    months = months_in(changed)
+    if months:
+        unchanged = table.read(months).join(changed.select(*keys), keys, "left_anti")
+        table.stage(unchanged.unionByName(changed), step)
+        table.publish(step)
+    return months
+
+
+def orders_by_month(spark: SparkSession, base: str) -> MonthlyTable:
+    """The current-state orders, stored by the month in which an order was placed."""
+    return MonthlyTable(spark, base, SCHEMAS["shop_orders"])
 
 
 def order_status_upsert(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Merge the order feed into a current-state orders table keyed by order_id."""
-    t = Tables(spark, root)
-    table = VersionedTable(spark, target or new_run_dir(spark, "order_status_upsert"))
-    upsert_latest(table, t.shop_orders, ["order_id"], "updated_at")
-    return table.read()
+    feed = Tables(spark, root).shop_orders
+    table = orders_by_month(spark, target or new_run_dir(spark, "order_status_upsert"))
+    upsert_latest(table, feed.withColumn("month", month_of("order_datetime")), ["order_id"], "updated_at")
+    return table.read().select(*feed.columns)
 
 
 def _catalog_name(prefix: str) -> str:

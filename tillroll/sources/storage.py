@@ -102,6 +102,12 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller itself wrote in this run."""
+    fs, hpath = _fs_and_path(spark, path)
+    fs.delete(hpath, True)
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     fs, hpath = _fs_and_path(spark, path)
     if not fs.exists(hpath):
