@@ -8,9 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StringType
+from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
+
+SPREAD = (
+    "column_name STRING, n_values BIGINT, min_value DOUBLE, lower_quartile DOUBLE, median DOUBLE, "
+    "upper_quartile DOUBLE, max_value DOUBLE"
+)
 
 
 def column_counts(df: DataFrame) -> DataFrame:
@@ -79,6 +84,40 @@ def missing_counts(df: DataFrame) -> DataFrame:
     ).select("c.*")
 
 
+QUARTILES = {"lower_quartile": 0.25, "median": 0.5, "upper_quartile": 0.75}
+# Ranks read from a sketch of this size are off by about 0.3 % of the values.
+SKETCH_SIZE = 1024
+
+
+def numeric_spread(df: DataFrame) -> DataFrame:
+    """Per numeric column: its number of values (neither null nor NaN), the least, the quartiles and the greatest.
+
+    One pass keeps a small quantile sketch per column, so nothing is sorted or shuffled but the sketches."""
+    names = [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)]
+    if not names:
+        return df.sparkSession.createDataFrame([], SPREAD)
+    aggregates = []
+    for i, name in enumerate(names):
+        value = F.col(f"`{name}`").cast("double")
+        value = F.when(~F.isnan(value), value)
+        aggregates += [
+            F.count(value).alias(f"n_{i}"), F.min(value).alias(f"min_{i}"), F.max(value).alias(f"max_{i}"),
+            F.kll_sketch_agg_double(value, F.lit(SKETCH_SIZE)).alias(f"sketch_{i}"),
+        ]
+
+    def spread(i: int, name: str) -> Column:
+        quartiles = [
+            F.when(F.col(f"n_{i}") > 0, F.kll_sketch_get_quantile_double(f"sketch_{i}", F.lit(p))).alias(q)
+            for q, p in QUARTILES.items()
+        ]
+        return F.struct(
+            F.lit(name).alias("column_name"), F.col(f"n_{i}").alias("n_values"), F.col(f"min_{i}").alias("min_value"),
+            *quartiles, F.col(f"max_{i}").alias("max_value"),
+        )
+
+    return df.agg(*aggregates).select(F.inline(F.array(*[spread(i, name) for i, name in enumerate(names)])))
+
+
 def duplicate_counts(df: DataFrame) -> DataFrame:
     """Groups of identical rows (nulls equal) and the rows beyond the first of each."""
     groups = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count("*").alias("_n"))

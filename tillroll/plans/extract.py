@@ -259,6 +259,42 @@ def extract_dimension_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return customer_versions(t.store_extract).filter(F.col("n_versions") > 1)
 
 
+REF_ATTRIBUTES = {
+    "customer": ("customer_ref", CUSTOMER_ATTRIBUTES),
+    "product": ("product_ref", ("category", "sub_category", "product_name")),
+    "order": ("order_ref", ("order_date", "ship_date", "ship_mode", "customer_ref")),
+}
+
+
+def ref_conflicts(lines: DataFrame) -> DataFrame:
+    """Attributes with more than one value among the lines of a customer, product or order ref.
+
+    Dates count by the day they name.  Every line is counted under its three refs in one
+    aggregation over whole attribute sets, so the steps after it see each distinct set once,
+    however many lines a ref has.  Returns (kind, ref, attribute, n_values, n_rows)."""
+    dates = {c: parse_day_first(c).cast("string") for c in ("order_date", "ship_date")}
+
+    def under(kind: str) -> Column:
+        ref, attributes = REF_ATTRIBUTES[kind]
+        named = [F.struct(F.lit(a).alias("attribute"), dates.get(a, F.col(a)).alias("value")) for a in attributes]
+        return F.struct(F.lit(kind).alias("kind"), F.col(ref).alias("ref"), F.array(*named).alias("attributes"))
+
+    sets = lines.select(F.inline(F.array(*map(under, REF_ATTRIBUTES))))
+    counted = sets.groupBy("kind", "ref", "attributes").agg(F.count("*").alias("n"))
+    values = counted.select("kind", "ref", F.inline("attributes"), "n").groupBy("kind", "ref", "attribute", "value")
+    return (
+        values.agg(F.sum("n").alias("n"))
+        .groupBy("kind", "ref", "attribute")
+        .agg(F.count("*").alias("n_values"), F.sum("n").alias("n_rows"))
+        .where("n_values > 1")
+    )
+
+
+def extract_ref_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """References of the extract whose attributes disagree, naming the attribute to correct."""
+    return ref_conflicts(extract_lines(Tables(spark, root)))
+
+
 def customer_address_history(spark: SparkSession, root: str) -> DataFrame:
     """Each customer's addresses in time order, valid from one order date until before the next run's.
 

@@ -19,7 +19,7 @@ from tillroll.functions.dates import parse_day_first
 from tillroll.operators.profile import column_counts, duplicate_counts
 from tillroll.operators.ranking import first_per_group
 from tillroll.operators.versions import latest_version
-from tillroll.plans.extract import customer_versions
+from tillroll.plans.extract import ref_conflicts
 from tillroll.plans.retail import ORDER_STATUSES, PAYMENT_METHODS, current_orders
 from tillroll.sources.files import VersionedTable, read_csv, write_csv, write_parquet
 from tillroll.sources.monthly import MonthlyTable, month_of, months_in
@@ -168,7 +168,7 @@ def extract_normalize_load(spark: SparkSession, root: str, target: str | None =
     Writes under ``target``: a profile (row count, fill per column, repeated
     rows), a quarantine of rows whose order date does not parse, one row per
     customer_ref, product_ref and order_ref, the order details, a CSV export
-    of each written table and the customer refs whose attributes conflict.
+    of each written table and the refs of all three kinds whose attributes conflict.
     Customers keep the attributes of their latest dated row; each order keeps
     its own location, so geographic totals follow where an order shipped.
     Returns the order details as written.
@@ -226,7 +226,7 @@ def extract_normalize_load(spark: SparkSession, root: str, target: str | None =
     outputs = [("customers", customers), ("products", products), ("orders", orders), ("order_details", details)]
     with ThreadPoolExecutor(max_workers=PARALLEL_LOADS) as pool:
         list(pool.map(write_and_export, outputs))
-    write_parquet(customer_versions(raw).filter(F.col("n_versions") > 1), f"{target}/conflicts")
+    write_parquet(ref_conflicts(rows), f"{target}/conflicts")
     return spark.read.parquet(f"{target}/tables/order_details")
 
 

@@ -12,6 +12,7 @@ from tillroll.operators.profile import (
     column_counts,
     duplicate_counts,
     missing_counts,
+    numeric_spread,
     value_frequencies,
 )
 from tillroll.sources.tables import TABLE_NAMES, Tables
@@ -42,6 +43,14 @@ def profile_columns(
     ).select("table_name", "column_name", "ordinal", "data_type", "n_non_null", "n_null")
 
 
+def numeric_column_spread(
+    spark: SparkSession, root: str, tables: Sequence[str] = TABLE_NAMES
+) -> DataFrame:
+    """Least value, quartiles and greatest value of every numeric column, to spot outliers and wrong units."""
+    t = Tables(spark, root)
+    return _union([numeric_spread(t.read(n)).select(F.lit(n).alias("table_name"), "*") for n in tables])
+
+
 def profile_duplicates(
     spark: SparkSession, root: str, tables: Sequence[str] = TABLE_NAMES
 ) -> DataFrame:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.ranking import ties_at_max
 from tillroll.plans.retail import current_orders, lines_in_feed, lines_of, paid_orders, sold_lines
+from tillroll.sources.files import write_parquet
+from tillroll.sources.storage import new_run_dir
 from tillroll.sources.tables import Tables
 
 
@@ -104,6 +106,38 @@ def store_unique_buyers_approx(
     )
 
 
+# Counts of up to this many buyers are exact, greater ones are off by less than 1 % in two thirds of cases.
+REACH_SKETCH_BITS = 14
+
+
+def buyers_by_day(orders: DataFrame) -> DataFrame:
+    """One small sketch of the buyers per shop and day; guests are left out."""
+    known = orders.where("customer_id IS NOT NULL").groupBy("store_id", F.to_date("order_datetime").alias("day"))
+    return known.agg(F.theta_sketch_agg("customer_id", REACH_SKETCH_BITS).alias("buyers"))
+
+
+def reach_by_period(days: DataFrame, period: Column) -> DataFrame:
+    """Distinct and new buyers per shop and ``period`` (an expression over ``day``), from stored daily sketches.
+
+    A buyer is new in the first period with an order at that shop."""
+    before = Window.partitionBy("store_id").orderBy("period").rowsBetween(Window.unboundedPreceding, -1)
+    periods = days.groupBy("store_id", period.alias("period")).agg(F.theta_union_agg("buyers", REACH_SKETCH_BITS).alias("buyers"))
+    seen = periods.withColumn("earlier", F.theta_union_agg("buyers", REACH_SKETCH_BITS).over(before))
+    first = F.min("period").over(Window.partitionBy("store_id")) == F.col("period")
+    new = F.when(first, F.col("buyers")).otherwise(F.theta_difference("buyers", "earlier"))
+    return seen.select(
+        "store_id", "period", F.theta_sketch_estimate("buyers").alias("buyers"), F.theta_sketch_estimate(new).alias("new_buyers")
+    )
+
+
+def store_buyer_reach(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Distinct and new paying customers per shop and month, read from daily summaries stored in ``target``."""
+    stored = f"{target or new_run_dir(spark, 'store_buyer_reach')}/buyers_by_day"
+    write_parquet(buyers_by_day(paid_orders(Tables(spark, root))), stored)
+    months = reach_by_period(spark.read.parquet(stored), F.trunc("day", "month"))
+    return months.withColumnRenamed("period", "month")
+
+
 def busiest_weekday(spark: SparkSession, root: str) -> DataFrame:
     """The weekday (full English name) with the most paid orders; ties kept."""
     t = Tables(spark, root)
