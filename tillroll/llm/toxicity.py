@@ -152,20 +152,32 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(self.slope * np.log1p(evidence) + self.offset, -500, 500)))
 
 
-def train(documents: DataFrame, labelled: DataFrame, calibration_rows: int = 10_000) -> ToxicityModel:
+def picked_labels(labelled: DataFrame, class_rows: int, calibration_rows: int) -> tuple[DataFrame, DataFrame]:
+    """The labels to train and to calibrate with, few enough to be sent to every executor."""
+    labels = labelled.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    training = F.pmod(F.xxhash64("doc_id"), F.lit(5)) > 0
+    by_hash = [F.xxhash64("doc_id", F.lit(1)), F.col("doc_id")]
+    ordinary, toxic = (labels.where(training & (F.col("toxic") == c)).orderBy(*by_hash).limit(class_rows) for c in (0, 1))
+    rest = labels.where(~training).orderBy(*by_hash).limit(calibration_rows)
+    return F.broadcast(ordinary.unionAll(toxic)), F.broadcast(rest)
+
+
+def train(
+    documents: DataFrame, labelled: DataFrame, class_rows: int = 50_000, calibration_rows: int = 10_000
+) -> ToxicityModel:
     """Learn from ``labelled`` (doc_id, toxic 0 or 1) and the texts of ``documents``.
 
-    The shared counts come from all documents.  Four fifths of the labelled ones
-    train the class models; of the rest at most ``calibration_rows`` turn evidence
-    into a chance.  Rows without a label or text are left out; a class without rows
+    The shared counts come from all documents.  Four fifths of the labelled ones, but at
+    most ``class_rows`` of each class, train the class models; of the rest at most
+    ``calibration_rows`` turn evidence into a chance.  Both are picked by a hash of the id,
+    and so few ids go to every executor that no text has to move to its label.  Rows without a label or text are left out; a class without rows
     leaves both models alike."""
     texts = documents.select("doc_id", "text").where("text IS NOT NULL")
-    labels = labelled.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    labels = labels.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(5)))
+    known, rest = picked_labels(labelled, class_rows, calibration_rows)
     longer = texts.select("text").mapInArrow(_distinct, "expression long").distinct()
     ending = F.col("expression").bitwiseAND(F.lit((1 << (8 * SHARED_ORDERS[-1])) - 1)).alias("ending")
     shared = longer.groupBy(ending).count().toArrow()
-    known = texts.join(labels.where("part > 0"), "doc_id").select("text", "toxic")
+    known = texts.join(known, "doc_id").select("text", "toxic")
     counts = known.mapInArrow(_count, "toxic int, expression long, seen long")
     counts = counts.groupBy("toxic", "expression").agg(F.sum("seen")).toArrow()
     toxic, expression, seen = (counts.column(i).to_numpy() for i in range(3))
@@ -174,7 +186,6 @@ def train(documents: DataFrame, labelled: DataFrame, calibration_rows: int = 10_
         _by_order(SHARED_ORDERS, *(x.to_numpy() for x in shared.columns)),
         [_by_order(CLASS_ORDERS, expression[toxic == c], seen[toxic == c]) if both else [] for c in (0, 1)],
     )
-    rest = labels.where("part = 0").orderBy(F.xxhash64("doc_id", F.lit(1))).limit(calibration_rows)
     rows = evidence_of(texts.join(rest, "doc_id").select("doc_id", "text", "toxic"), model, "toxic int").toArrow()
     x, y = np.log1p(rows.column("evidence").to_numpy()), rows.column("toxic").to_numpy()
     model.slope, model.offset = _logistic(x, y)
