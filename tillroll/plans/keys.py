@@ -49,13 +49,14 @@ def _present(col: str):
 def order_fetch_clean(spark: SparkSession, root: str) -> DataFrame:
     """Current orders with their customer: trimmed names, missing places as 'Unknown', a date."""
     t = Tables(spark, root)
-    customers = customers_once(t).select(
+    # distinct on all columns, not on the join key alone, leaves a hot customer's orders splittable
+    customers = t.customers.select(
         "customer_id",
         F.trim("first_name").alias("first_name"),
         F.trim("last_name").alias("last_name"),
         _present("city").alias("city"),
         _present("state").alias("state"),
-    )
+    ).distinct()
     return (
         current_orders(t)
         .select("order_id", "customer_id", "order_datetime", "status")

@@ -11,7 +11,6 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +28,9 @@ from tillroll.sources.tables import RETAIL_TABLES, SCHEMAS, Tables
 # Independent table loads submitted at the same time.
 PARALLEL_LOADS = 4
 
+# Tables that nearly every analysis joins on order_id.
+JOINED_ON_ORDER = ("shop_orders", "order_lines")
+
 # Keys that must always be filled, per table.
 REQUIRED_KEYS = {
     "shops": ["store_id"],
@@ -41,6 +43,21 @@ REQUIRED_KEYS = {
 }
 
 
+def _known_ids(parents: DataFrame, key: str, flag: str) -> DataFrame:
+    """The distinct ids, written out first: a join on rows that are still grouped by its key
+    couldn't be split where one id has many rows."""
+    return written_once(parents.select(key).distinct(), "known_ids").withColumn(flag, F.lit(True))
+
+
+def save_in_buckets(rows: DataFrame, table: str, path: str, key: str, buckets: int) -> None:
+    """Store ``rows`` as a catalog table, dealt into ``buckets`` by ``key`` and sorted, at a new ``path``.
+
+    Tables with the same buckets meet on the key without moving a row.  An external table's earlier
+    files stay where they are."""
+    dealt = rows.repartition(buckets, key).write.mode("overwrite").bucketBy(buckets, key).sortBy(key)
+    dealt.option("path", path).saveAsTable(table)
+
+
 def _rules(t: Tables, name: str, df: DataFrame) -> tuple[DataFrame, list[tuple[str, Column]]]:
     """The table's rules as (name, broken) pairs; a null outcome is not a break.
 
@@ -52,7 +69,7 @@ def _rules(t: Tables, name: str, df: DataFrame) -> tuple[DataFrame, list[tuple[s
     rules.append((f"{name}_key_not_null", null_key))
     if name == "order_lines":
         rules.append(("line_quantity_positive", F.col("quantity") < 1))
-        parents = t.shop_orders.select("order_id").distinct().withColumn("_order_known", F.lit(True))
+        parents = _known_ids(t.shop_orders, "order_id", "_order_known")
         df = df.join(parents, "order_id", "left")
         rules.append(
             ("line_order_exists", F.col("order_id").isNotNull() & F.col("_order_known").isNull())
@@ -68,7 +85,7 @@ def _rules(t: Tables, name: str, df: DataFrame) -> tuple[DataFrame, list[tuple[s
                 & ~F.col("payment_method").isin(list(PAYMENT_METHODS)),
             )
         )
-        known = t.customers.select("customer_id").distinct().withColumn("_customer_known", F.lit(True))
+        known = _known_ids(t.customers, "customer_id", "_customer_known")
         df = df.join(known, "customer_id", "left")
         rules.append(
             (
@@ -95,7 +112,7 @@ def register_table(spark: SparkSession, database: str, name: str, path: str) ->
 
 
 def retail_tables_load(
-    spark: SparkSession, root: str, target: str | None = None, database: str | None = None
+    spark: SparkSession, root: str, target: str | None = None, database: str | None = None, buckets: int | None = None
 ) -> DataFrame:
     """Load the raw retail tables with declared types and validate keys and rules.
 
@@ -103,11 +120,16 @@ def retail_tables_load(
     breaks a rule goes to ``quarantine/<table>`` with the names of the broken
     rules, the rest to ``tables/<table>`` (each replacing any earlier run).
     With ``database``, each loaded table is also named ``database.<table>``
-    in the catalog.  Returns per table: rows read, distinct, loaded and
+    in the catalog, and every job runs on them with ``catalog:<database>`` as its
+    root.  With ``buckets`` too, orders and lines are stored in so many buckets by
+    order, so joining them moves neither.  Returns per table: rows read, distinct, loaded and
     rejected.
     """
     t = Tables(spark, root)
     target = target or new_run_dir(spark, "retail_tables_load")
+    in_buckets = JOINED_ON_ORDER if database and buckets else ()
+    if database:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
 
     def load_one(name: str) -> DataFrame:
         raw = t.read(name)
@@ -117,22 +139,19 @@ def retail_tables_load(
             F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(rule)) for rule, cond in rules]),
             lambda x: x.isNotNull(),
         )
-        # The distinct, rule-checked rows are computed once and kept (spilling
-        # to disk as needed) for both outputs; a lost block is recomputed from
-        # the source.
-        staged = flagged.select(*columns, broken.alias("broken_rules")).persist(
-            StorageLevel.MEMORY_AND_DISK
+        # the distinct, rule-checked rows are worked out once for both outputs
+        staged = written_once(flagged.select(*columns, broken.alias("broken_rules")), "load_staged")
+        good = staged.filter(F.size("broken_rules") == 0).select(*columns)
+        if name in in_buckets:
+            save_in_buckets(good, f"`{database}`.`{name}`", f"{target}/tables/{name}", "order_id", buckets)
+        else:
+            write_parquet(good, f"{target}/tables/{name}")
+        write_parquet(
+            staged.filter(F.size("broken_rules") > 0).select(
+                *columns, F.col("broken_rules")[0].alias("rule"), "broken_rules"
+            ),
+            f"{target}/quarantine/{name}",
         )
-        try:
-            write_parquet(staged.filter(F.size("broken_rules") == 0).select(*columns), f"{target}/tables/{name}")
-            write_parquet(
-                staged.filter(F.size("broken_rules") > 0).select(
-                    *columns, F.col("broken_rules")[0].alias("rule"), "broken_rules"
-                ),
-                f"{target}/quarantine/{name}",
-            )
-        finally:
-            staged.unpersist()
         loaded = spark.read.parquet(f"{target}/tables/{name}").agg(F.count("*").alias("rows_loaded"))
         rejected = spark.read.parquet(f"{target}/quarantine/{name}").agg(
             F.count("*").alias("rows_rejected")
@@ -158,6 +177,8 @@ def retail_tables_load(
     write_parquet(summary, f"{target}/load_summary")
     if database:
         for name in RETAIL_TABLES:
+            if name in in_buckets:
+                continue
             register_table(spark, database, name, f"{target}/tables/{name}")
     return spark.read.parquet(f"{target}/load_summary")
 

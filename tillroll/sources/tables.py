@@ -92,12 +92,18 @@ def schema_of(name: str) -> StructType:
     return StructType.fromDDL(SCHEMAS[name])
 
 
+# A root such as ``catalog:retail`` stands for the tables of that database.
+CATALOG = "catalog:"
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read table ``name`` under ``root`` with its declared schema."""
+    """Read table ``name`` under ``root``, a folder, with its declared schema, or from a database."""
+    if root.startswith(CATALOG):
+        return spark.table(f"`{root.removeprefix(CATALOG)}`.`{name}`")
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
