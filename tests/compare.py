@@ -12,6 +12,7 @@ import duckdb
 TABLES = (
     "shops", "staff", "products", "stock_levels", "customers", "shop_orders", "order_lines",
     "store_extract", "people", "licences", "gym_members", "gym_checkins", "lead_times",
+    "incident_reports", "interviews", "social_checkins",
 )
 
 

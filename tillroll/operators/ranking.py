@@ -79,6 +79,26 @@ def consecutive_ids(
     )
 
 
+def rows_below(df: DataFrame, value: str, out: str) -> DataFrame:
+    """Add how many rows have a smaller ``value``.
+
+    Rows are counted per distinct value first.  Each partition of a range of values is then summed
+    up in parallel and adds the rows of all earlier partitions."""
+    work_area(df.sparkSession)
+    counted = df.groupBy(value).agg(F.count("*").alias("_rows"))
+    dealt = counted.repartitionByRange(value).withColumn("_part", F.spark_partition_id()).checkpoint()
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = dealt.groupBy("_part").agg(F.sum("_rows").alias("_sum")).select(
+        "_part", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_offset")
+    )
+    within = Window.partitionBy("_part").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    # one offset per partition, small enough to send to all
+    below = dealt.join(F.broadcast(offsets), "_part").select(
+        value, (F.sum("_rows").over(within) - F.col("_rows") + F.col("_offset")).alias(out)
+    )
+    return df.join(below, value)
+
+
 def dense_rank_global(
     df: DataFrame, value: str, out: str, descending: bool = True
 ) -> DataFrame:

@@ -40,6 +40,22 @@ def _best(df: DataFrame, key: str, value: str) -> DataFrame:
     return top_k(df, [F.col(value).desc(), F.col(key).asc()], 1)
 
 
+def _tops(lines: DataFrame, value: str, **columns: str) -> DataFrame:
+    """For each named column, the entry with the greatest total, ties to the first in text order.
+
+    Grouping sets total all columns in one pass over the lines."""
+    totals = lines.groupingSets([[F.col(c)] for c in columns.values()], *columns.values()).agg(
+        exact_sum(value).alias("_total"), *[F.grouping(c).alias(f"_no_{c}") for c in columns.values()]
+    )
+
+    def top(column: str) -> Column:
+        order = F.when(F.col(f"_no_{column}") == 0, F.struct(-F.col("_total"), F.col(column)))
+        return F.min_by(column, order)
+
+    found = totals.agg(F.count("*").alias("_n"), *[top(c).alias(name) for name, c in columns.items()])
+    return found.where("_n > 0").drop("_n")
+
+
 def segment_sales_profit(spark: SparkSession, root: str) -> DataFrame:
     """Sales and profit per customer segment, rounded to cents."""
     t = Tables(spark, root)
@@ -69,12 +85,7 @@ def category_profit(spark: SparkSession, root: str) -> DataFrame:
 def top_category_and_subcategory(spark: SparkSession, root: str) -> DataFrame:
     """The most profitable category and subcategory, each chosen on its own, in one row."""
     t = Tables(spark, root)
-    lines = extract_lines(t)
-    cat = _best(_totals(lines, "category", "profit", "_p"), "category", "_p")
-    sub = _best(_totals(lines, "sub_category", "profit", "_p"), "sub_category", "_p")
-    return cat.select(F.col("category").alias("top_category")).crossJoin(
-        sub.select(F.col("sub_category").alias("top_subcategory"))
-    )
+    return _tops(extract_lines(t), "profit", top_category="category", top_subcategory="sub_category")
 
 
 def subcategory_profit(spark: SparkSession, root: str, category: str = "Furniture") -> DataFrame:
@@ -108,12 +119,7 @@ def top_state_sales(spark: SparkSession, root: str) -> DataFrame:
 def top_state_and_region(spark: SparkSession, root: str) -> DataFrame:
     """The best-selling state and the best-selling region, each chosen on its own."""
     t = Tables(spark, root)
-    lines = extract_lines(t)
-    state = _best(_totals(lines, "state", "sales", "_s"), "state", "_s")
-    region = _best(_totals(lines, "region", "sales", "_s"), "region", "_s")
-    return state.select(F.col("state").alias("top_state")).crossJoin(
-        region.select(F.col("region").alias("top_region"))
-    )
+    return _tops(extract_lines(t), "sales", top_state="state", top_region="region")
 
 
 def extract_orders(t: Tables) -> DataFrame:

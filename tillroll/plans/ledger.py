@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import parse_day_first
 from tillroll.plans.extract import exact_sum, extract_lines
-from tillroll.plans.retail import lines_of, paid_orders, sold_lines
+from tillroll.plans.retail import catalogue, current_orders, lines_of, paid_orders, sold_lines
 from tillroll.sources.tables import Tables
 
 
@@ -46,6 +46,33 @@ def channel_sales(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def revenue_bridge(spark: SparkSession, root: str) -> DataFrame:
+    """From catalogue value to the revenue kept, per shop and month: changed prices, discounts and refunds.
+
+    Lines are summed per shop, month and product before they meet the catalogue.  A product that
+    the catalogue lacks counts at the price charged."""
+    t = Tables(spark, root)
+    orders = current_orders(t).where("status IN ('paid', 'refunded')").select(
+        "order_id", "store_id", F.trunc(F.to_date("order_datetime"), "month").alias("month"), "status"
+    )
+    charged = F.col("quantity") * F.col("list_price")
+    net = charged * (1 - F.col("discount"))
+    sold = lines_of(orders, t).groupBy("store_id", "month", "product_id").agg(
+        F.sum("quantity").alias("units"), F.sum(charged).alias("charged"), F.sum(net).alias("net"),
+        F.coalesce(F.sum(F.when(F.col("status") == "refunded", net)), F.lit(0)).alias("refunded"),
+    )
+    value = F.coalesce(F.col("units") * F.col("unit_price"), F.col("charged"))
+    totals = sold.join(catalogue(t).select("product_id", "unit_price"), "product_id", "left").groupBy("store_id", "month").agg(
+        *[F.sum(c).cast("decimal(38,4)").alias(n) for n, c in
+          (("catalogue_value", value), ("charged", F.col("charged")), ("net", F.col("net")), ("refunded", F.col("refunded")))]
+    )
+    amounts = {
+        "catalogue_value": F.col("catalogue_value"), "price_changes": F.col("charged") - F.col("catalogue_value"),
+        "discounts": F.col("net") - F.col("charged"), "refunds": -F.col("refunded"), "net_revenue": F.col("net") - F.col("refunded"),
+    }
+    return totals.select("store_id", "month", *[c.cast("decimal(38,4)").alias(n) for n, c in amounts.items()])
+
+
 def revenue_restatement(spark: SparkSession, root: str) -> DataFrame:
     """Revenue per shop and month as known when the month ended, as known now, and the change.
 

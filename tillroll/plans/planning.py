@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.plans.reports import stock_cover_days
@@ -36,6 +36,29 @@ def stock_reorder_list(spark: SparkSession, root: str, days: int = 28) -> DataFr
     )
 
 
+def stock_transfer_plan(spark: SparkSession, root: str, days: int = 28) -> DataFrame:
+    """Which shop sends how many units of a product to which other shop, by recent paid sales.
+
+    What a shop has above its sales of the last ``days`` days is a surplus, what it lacks a shortage.
+    Both are laid end to end, largest first.  Cutting the two rows at every boundary gives pieces
+    with one sender and one receiver each, so shops are never paired one by one."""
+    balance = F.greatest(F.col("on_hand"), F.lit(0)).cast("long") - F.col("units_recent")
+    stock = stock_cover_days(spark, root, days).select("product_id", "store_id", balance.alias("balance")).where("balance <> 0")
+    side = Window.partitionBy("product_id", F.col("balance") > 0).orderBy(F.abs("balance").desc(), "store_id")
+    ends = stock.withColumn("end", F.sum(F.abs("balance")).over(side.rowsBetween(Window.unboundedPreceding, 0)))
+    along = Window.partitionBy("product_id").orderBy("end", "balance")
+    onwards = along.rowsBetween(0, Window.unboundedFollowing)
+
+    def at_piece(condition: str) -> Column:
+        return F.first(F.when(F.expr(condition), F.col("store_id")), ignorenulls=True).over(onwards)
+
+    pieces = ends.select(
+        "product_id", at_piece("balance > 0").alias("from_store_id"), at_piece("balance < 0").alias("to_store_id"),
+        (F.col("end") - F.coalesce(F.lag("end").over(along), F.lit(0))).alias("units"),
+    )
+    return pieces.where("units > 0 AND from_store_id IS NOT NULL AND to_store_id IS NOT NULL")
+
+
 def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of products that share paid orders, with their lift: how many times more often than by chance."""
     t = Tables(spark, root)

@@ -61,9 +61,16 @@ SCHEMAS: dict[str, str] = {
     "gym_checkins": (
         "membership_id STRING, check_in_date INT, check_in_time INT, check_out_time INT"
     ),
+    "incident_reports": (
+        "report_id BIGINT, incident_date INT, incident_type STRING, description STRING, city STRING"
+    ),
+    "interviews": "person_id BIGINT, transcript STRING, annual_income INT",
+    "social_checkins": "person_id BIGINT, event_name STRING, event_date INT",
 }
 
-TABLE_NAMES: tuple[str, ...] = tuple(SCHEMAS)
+# Case files aren't part of a load, so profiles and views leave them out.
+CASE_FILES: tuple[str, ...] = ("incident_reports", "interviews", "social_checkins")
+TABLE_NAMES: tuple[str, ...] = tuple(name for name in SCHEMAS if name not in CASE_FILES)
 
 
 def columns_of(name: str) -> list[tuple[str, str]]:
