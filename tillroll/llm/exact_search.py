@@ -1,11 +1,12 @@
 """Exact nearest neighbours by inner product with vector-approximation files.
 
-Vectors are stored in chunks.  Beside the exact vectors a chunk has their
-approximation: every dimension is cut into equal cells and a vector is known by its
-cells' lower edges.  A query first scans the approximations, which bound every score
-from above, and then reads exact vectors in the order of their bounds until no other
-bound reaches the kth score.  Queries are packed in blocks of their own, and each
-block meets each chunk in one task of a bounded size.
+Vectors are stored in chunks, each with its approximation in columns of its own: every
+dimension is cut into equal cells, and a vector is known by the lower edges of its cells.
+Cells bound every score from below and above.  A first scan reads the cells alone and finds
+for each query a score that k vectors are sure to reach.  The second scan reads exact vectors
+only where the upper bound reaches that score, in the order of the bounds, until no other can
+be among the k best.  Queries are packed in blocks, and each block meets each chunk in one
+step of a bounded size.
 """
 
 from __future__ import annotations
@@ -22,98 +23,133 @@ from tillroll.llm.storage import written_once
 CELLS = 64
 CHUNK_ROWS = 4096
 BLOCK_ROWS = 1024
-CHUNK = "ids binary, vectors binary, width int"
+CHUNK = "ids binary, width int, low binary, cell binary, cells binary, vectors binary"
+BLOCK = "query_ids binary, length int, queries binary, limits binary"
 FOUND = "query_id long, vec_id long, score long"
 
 
-def _packed(most: int):
-    """Chunks of up to ``most`` vectors of one length each."""
-
-    def chunk(width: int, ids: list, vectors: list) -> pa.RecordBatch:
-        columns = [pa.array([np.concatenate(x).tobytes()], pa.binary()) for x in (ids, vectors)]
-        return pa.RecordBatch.from_arrays([*columns, pa.array([width], pa.int32())], ["ids", "vectors", "width"])
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: dict[int, tuple[list, list]] = {}
-        for batch in batches:
-            ids, values = batch.column(0).to_numpy(), batch.column(1)
-            bounds, flat = values.offsets.to_numpy(), values.values.to_numpy()
-            widths = np.diff(bounds)
-            for width in np.unique(widths).tolist():
-                rows = np.flatnonzero(widths == width)
-                found = flat[bounds[:-1][rows][:, None] + np.arange(width)]
-                own_ids, own_vectors = waiting.setdefault(width, ([], []))
-                for first in range(0, len(rows), most):
-                    own_ids.append(ids[rows[first : first + most]])
-                    own_vectors.append(found[first : first + most].ravel())
-                    if sum(map(len, own_ids)) >= most:
-                        yield chunk(width, own_ids, own_vectors)
-                        own_ids.clear()
-                        own_vectors.clear()
-        for width, (own_ids, own_vectors) in waiting.items():
-            if own_ids:
-                yield chunk(width, own_ids, own_vectors)
-
-    return pack
-
-
-class ApproximationFile:
-    """A chunk's exact vectors and their cells."""
-
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray):
-        self.ids, self.vectors = ids, vectors
+def _grouped(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[tuple[int, list[np.ndarray], np.ndarray]]:
+    """Up to ``most`` vectors of one length at a time: the length, the other columns and the vectors."""
+    waiting: dict[int, list[tuple]] = {}
+
+    def joined(width: int) -> tuple[int, list[np.ndarray], np.ndarray]:
+        *columns, vectors = (np.concatenate(x) for x in zip(*waiting.pop(width)))
+        return width, columns, vectors
+
+    for batch in batches:
+        *columns, values = batch.columns
+        bounds, flat = values.offsets.to_numpy(), values.values.to_numpy()
+        widths = np.diff(bounds)
+        for width in np.unique(widths).tolist():
+            rows = np.flatnonzero(widths == width)
+            for first in range(0, len(rows), most):
+                part = rows[first : first + most]
+                vectors = flat[bounds[:-1][part][:, None] + np.arange(width)]
+                waiting.setdefault(width, []).append((*[c.to_numpy()[part] for c in columns], vectors))
+                if sum(len(x[-1]) for x in waiting[width]) >= most:
+                    yield joined(width)
+    for width in list(waiting):
+        yield joined(width)
+
+
+class Approximation:
+    """The cells of a chunk's vectors: each value lies between ``edges`` and ``edges + cell - 1``."""
+
+    def __init__(self, low: np.ndarray, cell: np.ndarray, cells: np.ndarray):
+        self.low, self.cell, self.cells = low, cell, cells
+
+    @classmethod
+    def of(cls, vectors: np.ndarray) -> Approximation:
         low, high = vectors.min(axis=0), vectors.max(axis=0)
-        self.cell = np.maximum(-(-(high - low + 1) // CELLS), 1)
-        self.cells = ((vectors - low) // self.cell).astype(np.uint8)
-        self.low = low
+        cell = np.maximum(-(-(high - low + 1) // CELLS), 1)
+        return cls(low, cell, ((vectors - low) // cell).astype(np.uint8))
 
-    def bounds(self, queries: np.ndarray) -> np.ndarray:
-        """At least the score of every query (rows) with every vector (columns)."""
+    def bounds(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """At most and at least the score of every query (rows) with every vector (columns)."""
         edges = (self.low + self.cells * self.cell).astype(np.float64)
-        asked = queries.astype(np.float64)
-        slack = np.maximum(asked, 0) @ (self.cell - 1).astype(np.float64)
-        size = np.abs(asked) @ np.abs(edges).max(axis=0, initial=0)
-        return asked @ edges.T + (slack + 1e-12 * size)[:, None]
-
-    def search(self, query: np.ndarray, own_id: int, bounds: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the k best others, ties to smaller ids."""
-        read = min(len(self.ids), 4 * k)
-        while True:
-            if read < len(self.ids):
-                order = np.argpartition(-bounds, read)
-                near, next_bound = order[:read], bounds[order[read]]
-            else:
-                near, next_bound = np.arange(len(self.ids)), -np.inf
-            near = near[self.ids[near] != own_id]
-            scores = self.vectors[near] @ query
-            if next_bound == -np.inf or len(near) >= k and np.partition(scores, -k)[-k] > next_bound:
-                best = np.lexsort((self.ids[near], -scores))[:k]
-                return self.ids[near][best], scores[best]
-            read = min(len(self.ids), 4 * read)
+        asked, room = queries.astype(np.float64), (self.cell - 1).astype(np.float64)
+        rounding = 1e-12 * (np.abs(asked) @ (np.abs(edges).max(axis=0, initial=0) + room))
+        scores = asked @ edges.T
+        return (
+            scores + (np.minimum(asked, 0) @ room - rounding)[:, None],
+            scores + (np.maximum(asked, 0) @ room + rounding)[:, None],
+        )
+
+
+def _stored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for width, (ids,), vectors in _grouped(batches, CHUNK_ROWS):
+        known = Approximation.of(vectors)
+        columns = [pa.array([x.tobytes()], pa.binary()) for x in (ids, known.low, known.cell, known.cells, vectors)]
+        columns.insert(1, pa.array([width], pa.int32()))
+        yield pa.RecordBatch.from_arrays(columns, ["ids", "width", "low", "cell", "cells", "vectors"])
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for width, (ids, limits), vectors in _grouped(batches, BLOCK_ROWS):
+        columns = [pa.array([x.tobytes()], pa.binary()) for x in (ids, vectors, limits.astype(np.float64))]
+        columns.insert(1, pa.array([width], pa.int32()))
+        yield pa.RecordBatch.from_arrays(columns, ["query_ids", "length", "queries", "limits"])
+
+
+def _met(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """Each chunk with each block of queries: ids, approximation, stored vectors if read, and the queries."""
+    for batch in batches:
+        for row in batch.to_pylist():
+            width = row["width"]
+            low, cell = (np.frombuffer(row[c], np.int64) for c in ("low", "cell"))
+            cells = np.frombuffer(row["cells"], np.uint8).reshape(-1, width)
+            vectors = np.frombuffer(row.get("vectors", b""), np.int64).reshape(-1, width)
+            yield (
+                np.frombuffer(row["ids"], np.int64), Approximation(low, cell, cells), vectors,
+                np.frombuffer(row["query_ids"], np.int64), np.frombuffer(row["queries"], np.int64).reshape(-1, width),
+                np.frombuffer(row["limits"], np.float64),
+            )
+
+
+def _reached(k: int):
+    """Per query and chunk, a score that k of the chunk's other vectors are sure to reach."""
+
+    def reached(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, known, _, query_ids, queries, _ in _met(batches):
+            least, _ = known.bounds(queries)
+            least[query_ids[:, None] == ids] = -np.inf
+            if len(ids) >= k:
+                sure = np.partition(least, -k, axis=1)[:, -k]
+                yield pa.RecordBatch.from_arrays([pa.array(query_ids), pa.array(sure)], ["query_id", "sure"])
+
+    return reached
+
+
+def best_of(
+    ids: np.ndarray, vectors: np.ndarray, most: np.ndarray, query: np.ndarray, own_id: int, limit: float, k: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and scores of the k best others that may reach ``limit``, ties to smaller ids.
+
+    ``most`` bounds every score from above; vectors are read in its order."""
+    near = np.flatnonzero((most >= limit) & (ids != own_id))
+    near = near[np.argsort(-most[near], kind="stable")]
+    scores, read = np.zeros(0, dtype=np.int64), 0
+    while read < len(near) and (read < k or most[near[read]] >= np.partition(scores, -k)[-k]):
+        more = near[read : read + max(k, read)]
+        scores = np.concatenate([scores, vectors[more] @ query])
+        read += len(more)
+    best = np.lexsort((ids[near[:read]], -scores))[:k]
+    return ids[near[best]], scores[best]
 
 
 def _search(k: int):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, file = None, None
-        for batch in batches:
-            for ids, vectors, width, query_ids, queries, length in zip(*(c.to_pylist() for c in batch.columns)):
-                if width != length:
-                    continue
-                if ids != last:
-                    last = ids
-                    file = ApproximationFile(np.frombuffer(ids, np.int64), np.frombuffer(vectors, np.int64).reshape(-1, width))
-                query_ids = np.frombuffer(query_ids, np.int64)
-                queries = np.frombuffer(queries, np.int64).reshape(-1, width)
-                bounds = file.bounds(queries)
-                found = [file.search(q, i, b, k) for q, i, b in zip(queries, query_ids, bounds)]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(np.repeat(query_ids, [len(x) for x, _ in found])),
-                        pa.array(np.concatenate([x for x, _ in found])),
-                        pa.array(np.concatenate([x for _, x in found])),
-                    ],
-                    ["query_id", "vec_id", "score"],
-                )
+        for ids, known, vectors, query_ids, queries, limits in _met(batches):
+            _, most = known.bounds(queries)
+            found = [best_of(ids, vectors, m, q, i, limit, k) for m, q, i, limit in zip(most, queries, query_ids, limits)]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(np.repeat(query_ids, [len(x) for x, _ in found])),
+                    pa.array(np.concatenate([x for x, _ in found])),
+                    pa.array(np.concatenate([x for _, x in found])),
+                ],
+                ["query_id", "vec_id", "score"],
+            )
 
     return search
 
@@ -124,16 +160,26 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
 
     Both tables have ``vec_id`` and ``vector`` (array of long).  Only vectors of the same
     length are compared.  Rows with a null id, no vector, an empty one or a null in it take
-    no part.  Repeated rows are candidates each; other columns are ignored."""
+    no part.  Repeated rows are candidates each, but an id is asked once, with the least of
+    its vectors if they differ; other columns are ignored."""
     known = "vec_id IS NOT NULL AND size(vector) > 0 AND forall(vector, x -> x IS NOT NULL)"
     rows = vectors.where(known).select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
     asked = queries.where(known).select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-    chunks = written_once(rows.mapInArrow(_packed(CHUNK_ROWS), CHUNK), "approximation_files")
-    blocks = written_once(asked.coalesce(8).mapInArrow(_packed(BLOCK_ROWS), CHUNK), "query_blocks")
-    blocks = blocks.select(F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"), F.col("width").alias("length"))
-    # every block of queries has to see every chunk; the rows that meet here are whole blocks
-    met = chunks.crossJoin(blocks)
-    found = met.mapInArrow(_search(k), FOUND)
+    asked = written_once(asked.groupBy("vec_id").agg(F.min("vector").alias("vector")), "queries")
+    blocks_wanted = -(-asked.count() // BLOCK_ROWS)
+    chunks = written_once(rows.mapInArrow(_stored, CHUNK), "approximation_files")
+
+    def meeting(stored: DataFrame, limited: DataFrame) -> DataFrame:
+        """Every block of queries has to see every chunk; the rows that meet here are whole blocks."""
+        dealt = limited.select("vec_id", "limit", "vector").repartition(max(blocks_wanted, 1))
+        blocks = written_once(dealt.mapInArrow(_blocks, BLOCK), "query_blocks")
+        return stored.crossJoin(blocks).where("width = length")
+
+    anything = F.lit(float("-inf"))
+    sure = meeting(chunks.drop("vectors"), asked.withColumn("limit", anything)).mapInArrow(_reached(k), "query_id long, sure double")
+    limits = sure.groupBy(F.col("query_id").alias("vec_id")).agg(F.max("sure").alias("limit"))
+    limited = asked.join(limits, "vec_id", "left").withColumn("limit", F.coalesce("limit", anything))
+    found = meeting(chunks, limited).mapInArrow(_search(k), FOUND)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")
