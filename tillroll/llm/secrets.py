@@ -41,6 +41,8 @@ RULES = (
     SecretRule("google", r"AIza[A-Za-z0-9_-]{35}"),
 )
 BASE_KINDS = ("assign", "access", "hex")
+# Matches that are placed together.
+RUN = 128
 
 # An alternative while an expression is read: the runs of letters that must occur,
 # the last of which may still go on.
@@ -99,26 +101,48 @@ def candidates(documents: DataFrame, rules: tuple[SecretRule, ...]) -> DataFrame
     return whole.groupBy("doc_id").agg(F.collect_set("kind").alias("kinds"))
 
 
+def _bound(value: Column, use) -> Column:
+    """``use(value)``, with ``value`` worked out once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _spans(text: Column, rule: SecretRule, number: int) -> Column:
-    """Where the leftmost matches lie that don't overlap, from the texts between them."""
+    """Where the leftmost matches lie that don't overlap, from the texts between them.
+
+    Adding to an array copies it, so matches are placed in short runs, each from where it starts."""
     found = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0))
     value = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(rule.group)) if rule.group else found
     between = F.split(text, rule.pattern, -1)
     none = F.array().cast("array<struct<start:int,kind:int,end:int>>")
 
     def step(state: Column, m: Column) -> Column:
-        start = state["at"] + F.length(m["between"])
-        end = start + F.length(m["found"])
+        start = state["at"] + m["before"]
+        end = start + m["length"]
         here = F.array(F.struct(start.alias("start"), F.lit(number).alias("kind"), end.alias("end")))
-        kept = F.when(F.length(m["value"]) >= rule.least, F.concat(state["spans"], here)).otherwise(state["spans"])
+        kept = F.when(m["valued"], F.concat(state["spans"], here)).otherwise(state["spans"])
         return F.struct(end.alias("at"), kept.alias("spans"))
 
-    matches = F.filter(
-        F.arrays_zip(found.alias("found"), value.alias("value"), between.alias("between")),
-        lambda m: m["found"].isNotNull(),
+    def placed(runs: Column) -> Column:
+        sizes = F.transform(runs, lambda run: F.aggregate(run, F.lit(0), lambda n, m: n + m["before"] + m["length"]))
+        starts = F.aggregate(sizes, F.array(F.lit(0)), lambda found, size: F.concat(found, F.array(F.element_at(found, -1) + size)))
+        return _bound(starts, lambda starts: F.flatten(F.transform(
+            runs, lambda run, i: F.aggregate(run, F.struct(F.get(starts, i).alias("at"), none.alias("spans")), step)["spans"]
+        )))
+
+    matches = F.transform(
+        F.filter(
+            F.arrays_zip(found.alias("found"), value.alias("value"), between.alias("between")),
+            lambda m: m["found"].isNotNull(),
+        ),
+        lambda m: F.struct(
+            F.length(m["between"]).alias("before"), F.length(m["found"]).alias("length"),
+            (F.length(m["value"]) >= rule.least).alias("valued"),
+        ),
     )
-    start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-    return F.when(F.rlike(text, F.lit(rule.pattern)), F.aggregate(matches, start, step)["spans"]).otherwise(none)
+    runs = _bound(matches, lambda m: F.transform(
+        F.sequence(F.lit(0), F.floor((F.size(m) - 1) / RUN).cast("int")), lambda i: F.slice(m, i * RUN + 1, F.lit(RUN))
+    ))
+    return F.when(F.rlike(text, F.lit(rule.pattern)), _bound(runs, placed)).otherwise(none)
 
 
 def scan(documents: DataFrame, rules: tuple[SecretRule, ...] = RULES) -> DataFrame:
