@@ -1,7 +1,7 @@
 """URL filtering: curated host and path rules first, a classifier for everything else.
 
 The classifier is a logistic regression on hashed character trigrams of host and
-path.  It learns from a small table of labelled URLs, in one pass of stochastic
+path.  It learns from a small table of labelled URLs, in a few passes of stochastic
 gradient descent written as a fold over that table, and scores a URL by adding up
 the weights of its trigrams.  All of it is Spark SQL expressions: no URL leaves
 the executors' JVM.
@@ -16,32 +16,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BUCKETS = 2048
-EPOCHS = 12
+EPOCHS = 4
 STEP = 0.15
 
-# Made-up URLs under reserved example domains that show what to block and what to
-# allow: a starting point for when no labelled table of one's own is passed.
-BLOCKED_URLS = (
-    "http://www.cheap-pills.example/buy-now", "http://m.best-casino.example/free-spins",
-    "http://blog.spam-farm.example/links", "http://cheap-watches.example/replica",
-    "http://www.free-money.example/win", "http://m.adult-cams.example/live",
-    "http://blog.online-casino.example/bonus", "http://link-farm.example/links/1",
-    "http://www.pills-online.example/order", "http://m.win-prizes.example/claim",
-    "http://payday-loans.example/apply-now", "http://blog.sports-bets.example/odds",
-    "http://www.casino-bonus.example/en/5", "http://free-pills.example/en/12",
-    "http://m.ads-network.example/click", "http://blog.adult-videos.example/watch",
-    "http://www.tracking-ads.example/fr/77", "http://malware-downloads.example/free",
+# What pages to block and to allow are about: a starting point for when no labelled table of
+# one's own is passed.  Each topic stands in every form, so that only the topics tell them apart.
+BLOCKED_TOPICS = (
+    "adult", "backlinks", "betting", "bingo", "casino", "clickbait", "counterfeit", "cracks", "diet-pills", "escorts",
+    "gambling", "jackpot", "keygen", "lottery", "malware", "payday-loans", "phishing", "pills", "poker", "popup-ads", "porn",
+    "replica-watches", "slots", "spam", "steroids", "sweepstakes", "viagra", "warez", "webcams", "xxx",
 )
-ALLOWED_URLS = (
-    "http://news.example/politics/2021", "http://blog.research.example/en/310",
-    "http://library.example/catalogue", "http://www.museum.example/exhibitions",
-    "http://docs.software.example/guide", "http://m.weather.example/fr/5",
-    "http://university.example/departments", "http://history.example/en/853",
-    "http://recipes.example/bread", "http://www.gardening.example/de/12",
-    "http://science.example/articles/9", "http://forum.cycling.example/es/44",
-    "http://blog.translation.example/en/77", "http://city-council.example/minutes",
-    "http://theatre.example/season", "http://m.nature.example/en/671",
-    "http://www.northern.example/es/300", "http://wiki.example/fr/other",
+ALLOWED_TOPICS = (
+    "archive", "astronomy", "bakery", "botany", "chess", "council", "cycling", "encyclopedia", "gardening", "geology",
+    "hiking", "history", "hospital", "library", "museum", "nature", "newspaper", "orchestra", "physics", "poetry", "railway",
+    "recipes", "research", "school", "software", "statistics", "theatre", "translation", "university", "weather",
+)
+URL_FORMS = (
+    "http://{}.example/en/12", "https://www.free-{}.example/links", "http://online-{}.example/order/now",
+    "http://m.best-{}.example/de/7", "http://blog.{}-store.example/articles/3", "http://www.pages.example/{}/5",
+    "http://files.example/en/{}-2021",
 )
 
 
@@ -89,7 +82,9 @@ def _chance(score: Column) -> Column:
 
 
 def starter_urls(spark: SparkSession) -> DataFrame:
-    rows = [(u, 1) for u in BLOCKED_URLS] + [(u, 0) for u in ALLOWED_URLS]
+    """A labelled URL for each topic and form, under a domain that is reserved for examples."""
+    topics = [(t, 1) for t in BLOCKED_TOPICS] + [(t, 0) for t in ALLOWED_TOPICS]
+    rows = [(form.format(topic), blocked) for topic, blocked in topics for form in URL_FORMS]
     return spark.createDataFrame(rows, "url string, blocked int")
 
 
