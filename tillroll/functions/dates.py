@@ -24,11 +24,6 @@ def parse_iso(col: str | Column) -> Column:
     return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(c, "yyyy-MM-dd"))
 
 
-def decode_yyyymmdd(col: str | Column) -> Column:
-    """An integer like 20230314 to a date; a day that does not exist gives null."""
-    return F.to_date(decode_date_time(col, F.lit(0)))
-
-
 def decode_date_time(date_col: str | Column, time_col: str | Column) -> Column:
     """yyyymmdd and hhmm integers to a timestamp without zone at zero seconds.
 
@@ -66,8 +61,3 @@ def whole_minutes_between(start: str | Column, end: str | Column) -> Column:
     s = F.col(start) if isinstance(start, str) else start
     e = F.col(end) if isinstance(end, str) else end
     return F.timestamp_diff("MINUTE", s, e)
-
-
-def calendar_date(col: str | Column) -> Column:
-    c = F.col(col) if isinstance(col, str) else col
-    return F.to_date(c)

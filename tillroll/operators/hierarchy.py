@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillroll.sources.storage import work_area
 
 
-def chain_tops(edges: DataFrame, node: str, parent: str, max_rounds: int | None = None) -> DataFrame:
+def chain_tops(edges: DataFrame, node: str, parent: str) -> DataFrame:
     """For every node: the top of its parent chain and the number of steps to it.
 
     A chain ends at a node whose parent is null or is not itself a node.
@@ -34,7 +34,7 @@ def chain_tops(edges: DataFrame, node: str, parent: str, max_rounds: int | None
         ends.alias("_done"),
     ).checkpoint()
     remaining = state.filter(~F.col("_done")).count()
-    limit = max_rounds or (math.ceil(math.log2(max(2, state.count()))) + 2)
+    limit = math.ceil(math.log2(max(2, state.count()))) + 2
     rounds = 0
     while remaining and rounds < limit:
         hop = state.select(

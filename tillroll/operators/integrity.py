@@ -78,11 +78,6 @@ def orphans(
     return counts.join(keys, "key_value", "left_anti")
 
 
-def rule_violations(df: DataFrame, rule: Column) -> DataFrame:
-    """Rows where ``rule`` is false; an unknown (null) outcome passes."""
-    return df.filter(F.coalesce(~rule, F.lit(False)))
-
-
 def outside_values(df: DataFrame, col: str, allowed: Sequence[str]) -> DataFrame:
     """Rows whose non-null ``col`` is not one of ``allowed`` (exact match)."""
     return df.filter(F.col(col).isNotNull() & ~F.col(col).isin(list(allowed)))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tillroll.sources.storage import list_dirs, path_exists, write_new_text
+from tillroll.sources.storage import path_exists, write_new_text
 
 
 def write_parquet(df: DataFrame, path: str) -> None:
@@ -112,9 +112,6 @@ class VersionedTable:
         write_new_text(self.spark, self._marker(n), self._version_path(n))
         return n
 
-    def version_folders(self) -> list[str]:
-        return list_dirs(self.spark, self.base)
-
 
 def read_csv_with_null_text(
     spark: SparkSession, path: str, schema: str, null_text: str, encoding: str = "UTF-8"

@@ -85,31 +85,7 @@ def write_new_text(spark: SparkSession, path: str, text: str) -> bool:
     return bool(fs.rename(tmp, hpath))
 
 
-def read_text(spark: SparkSession, path: str) -> str | None:
-    fs, hpath = _fs_and_path(spark, path)
-    if not fs.exists(hpath):
-        return None
-    stream = fs.open(hpath)
-    try:
-        reader = spark._jvm.java.io.BufferedReader(spark._jvm.java.io.InputStreamReader(stream))
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        return "\n".join(lines)
-    finally:
-        stream.close()
-
-
 def delete_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder that the caller itself wrote in this run."""
     fs, hpath = _fs_and_path(spark, path)
     fs.delete(hpath, True)
-
-
-def list_dirs(spark: SparkSession, path: str) -> list[str]:
-    fs, hpath = _fs_and_path(spark, path)
-    if not fs.exists(hpath):
-        return []
-    return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
