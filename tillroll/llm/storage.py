@@ -1,15 +1,5 @@
 """Intermediate tables, written once to the folder that all executors share."""
 
-from __future__ import annotations
+from tillroll.sources.storage import written_once
 
-from pyspark.sql import DataFrame
-
-from tillroll.sources.storage import new_run_dir
-
-
-def written_once(rows: DataFrame, job: str) -> DataFrame:
-    """Write ``rows`` to a new folder under the shared work area and read them back, so
-    that later steps start from stored rows, whichever executors are lost meanwhile."""
-    path = new_run_dir(rows.sparkSession, job)
-    rows.write.option("compression", "zstd").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+__all__ = ["written_once"]
