@@ -85,21 +85,21 @@ def _complete(spark: SparkSession, path: str) -> bool:
     return is_file(spark, path) or path_exists(spark, f"{path}/_SUCCESS")
 
 
-def erase_customers(spark: SparkSession, root: str, ids: Sequence[int]) -> DataFrame:
-    """Rewrite ``customers`` and ``shop_orders`` under ``root`` without the given ids.
+def erase_customers(spark: SparkSession, folder: str, ids: Sequence[int]) -> DataFrame:
+    """Rewrite ``customers`` and ``shop_orders`` under ``folder`` without the given ids.
 
     Both new tables are written beside the old ones and checked before either replaces anything.
     If a run stops while replacing, the next one first completes it from what stands beside.
     Returns per table its rows before, the rows removed and the rows that lost their customer."""
-    tables, aside = ("customers", "shop_orders"), f"{root}/erasing"
+    tables, aside = ("customers", "shop_orders"), f"{folder}/erasing"
     if all(_complete(spark, table_path(aside, name)) for name in tables) and not all(
-        _complete(spark, table_path(root, name)) for name in tables
+        _complete(spark, table_path(folder, name)) for name in tables
     ):
         for name in tables:
-            write_parquet(Tables(spark, aside).read(name), table_path(root, name))
+            write_parquet(Tables(spark, aside).read(name), table_path(folder, name))
     report = []
     for name in tables:
-        stored = Tables(spark, root).read(name)
+        stored = Tables(spark, folder).read(name)
         write_parquet(_erased(stored, name, ids), table_path(aside, name))
         counts = [F.count("*"), F.count("customer_id"), F.count_if(F.col("customer_id").isin(list(ids)))]
         rows, known, hits = stored.agg(*counts).first()
@@ -108,7 +108,7 @@ def erase_customers(spark: SparkSession, root: str, ids: Sequence[int]) -> DataF
             raise RuntimeError(f"the new {name} table lacks rows or still holds an erased id; nothing was replaced")
         report.append((name, rows, removed, changed))
     for name in tables:
-        write_parquet(Tables(spark, aside).read(name), table_path(root, name))
+        write_parquet(Tables(spark, aside).read(name), table_path(folder, name))
     delete_folder(spark, aside)
     return spark.createDataFrame(report, "table_name STRING, rows_before BIGINT, rows_removed BIGINT, rows_changed BIGINT")
 
