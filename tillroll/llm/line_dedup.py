@@ -1,15 +1,19 @@
-"""Removal of lines that recur across documents.
+"""Removal of lines that recur across documents, by a tree of log templates.
 
-Every line has a template: the line with its variable fields, words with a digit,
-counted as the same.  A template that stands in documents of several classes is
-boilerplate and is dropped everywhere.
+A line's template is the line with its variable fields counted as the same.  Words with
+a digit are variable from the start.  For all others the lines are parsed into a tree
+of fixed depth: by number of words, then by leading words.  In a leaf, what few of its
+lines have at a place is a variable field too, as long as most of the line stays fixed:
+'Posted by Anna in Travel' becomes 'Posted by <*> in <*>'.  A template that stands in
+documents of several classes is boilerplate and is dropped everywhere.
 
 A document's class is the least of its own lines, those that few other texts share.
 Copies of a whole text count once, however many there are.  A long line whose first
 or last words recur is a changed copy and no own line, so documents that only repeat
 others, whole or with small changes, have no own line; together they count as one
-class.  So the lines of a text that was copied many times stay: finding copies of
-documents is another job's work.
+class.  For a template with fields, a line that has such a template is no own line either.
+So the lines of a text that was copied many times stay: finding copies of documents is
+another job's work.
 """
 
 from __future__ import annotations
@@ -23,6 +27,14 @@ from tillroll.llm.storage import written_once
 VARIABLE_FIELD = r"(?<!\S)[^\s\d]*+\d\S*+"
 # A line of twice as many words or more is also known by so many first and last words.
 END_WORDS = 6
+# Lines of equally many words with the same leading words share a leaf of the tree.
+LEADING_WORDS = 2
+# A line has at most so many places; in a line of more words, each is a run of words.
+PLACES = 16
+# A leaf's line keeps what this share of the leaf's lines have at the same place, ...
+COMMON = 0.5
+# ... and has a template with fields if this share of its places is kept.
+FIXED = 0.6
 
 
 def _general(text: Column) -> Column:
@@ -40,15 +52,23 @@ def templates_of(text: Column) -> Column:
     return F.transform(_general(text), lambda line: F.when(line != "", F.xxhash64(line)))
 
 
+def _words(line: Column) -> Column:
+    return F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1
+
+
+def _leaf(line: Column) -> Column:
+    return F.xxhash64(_words(line), F.substring_index(line, " ", LEADING_WORDS))
+
+
 def _lines(documents: DataFrame) -> DataFrame:
-    """Each document's distinct templates, with their number of words and, for long lines, both ends."""
+    """Each document's distinct lines: template, leaf, number of words and, for long lines, both ends."""
 
     def known(line: Column) -> Column:
-        words = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1
-        long = words >= 2 * END_WORDS
+        long = _words(line) >= 2 * END_WORDS
         return F.struct(
             F.xxhash64(line).alias("template"),
-            words.alias("words"),
+            _leaf(line).alias("leaf"),
+            _words(line).alias("words"),
             F.when(long, F.xxhash64(F.lit("first"), F.substring_index(line, " ", END_WORDS))).alias("first"),
             F.when(long, F.xxhash64(F.lit("last"), F.substring_index(line, " ", -END_WORDS))).alias("last"),
         )
@@ -59,30 +79,75 @@ def _lines(documents: DataFrame) -> DataFrame:
     )
 
 
-def recurring_templates(lines: DataFrame, classes: int, short_words: int, short_classes: int) -> DataFrame:
-    """The templates to drop."""
-    lines = lines.drop("doc_id").distinct()
+def _places(line: Column) -> Column:
+    """What stands at each place of a line, as numbers; places without a letter don't count."""
+    words = F.split(line, " ")
+    run = F.ceil(F.size(words) / PLACES).cast("int")
+    starts = F.sequence(F.lit(1), F.size(words), run)
+    runs = F.transform(starts, lambda start: F.struct(start.alias("start"), F.array_join(F.slice(words, start, run), " ").alias("run")))
+    return F.transform(F.filter(runs, lambda x: F.rlike(x["run"], F.lit(r"\p{L}"))), lambda x: F.xxhash64(x["start"], x["run"]))
+
+
+def lines_with_fields(documents: DataFrame, lines: DataFrame, least: int, short_words: int) -> DataFrame:
+    """``text_id``, ``template`` and ``general``, the template with fields, of the lines that have one.
+
+    ``least`` different lines make a leaf worth a look, and as many must agree at a place
+    to fix it.  Only the lines of such leaves are read again."""
+    leaves = lines.where(F.col("words") >= short_words).select("leaf", "template").distinct()
+    leaves = leaves.groupBy("leaf").agg(F.count("*").alias("leaf_lines")).where(F.col("leaf_lines") >= least)
+    leaves = written_once(leaves, "line_leaves")
+    texts = documents.select(F.xxhash64("text").alias("text_id"), F.explode(F.array_distinct(_general(F.col("text")))).alias("line"))
+    members = texts.where("line <> ''").withColumn("leaf", _leaf(F.col("line"))).join(leaves, "leaf")
+    members = members.select("text_id", F.xxhash64("line").alias("template"), "leaf", "leaf_lines", _places(F.col("line")).alias("places"))
+    members = written_once(members.distinct(), "line_members")
+    placed = members.select("leaf", "leaf_lines", "template", F.size("places").alias("places"), F.explode("places").alias("place")).distinct()
+    common = placed.groupBy("leaf", "leaf_lines", "place").agg(F.count("*").alias("held"))
+    common = common.where((F.col("held") >= least) & (F.col("held") >= COMMON * F.col("leaf_lines"))).select("leaf", "place")
+    kept = placed.join(common, ["leaf", "place"]).groupBy("leaf", "template", "places")
+    kept = kept.agg(F.count("*").alias("fixed"), F.bit_xor("place").alias("kept")).where(F.col("fixed") >= FIXED * F.col("places"))
+    general = kept.select("template", F.xxhash64("leaf", "kept").alias("general"))
+    shared = general.groupBy("general").count().where(F.col("count") >= least).select("general")
+    return members.select("text_id", "template").join(general.join(shared, "general"), "template")
+
+
+def recurring_templates(
+    lines: DataFrame, general: DataFrame, classes: int, short_words: int, many_classes: int
+) -> DataFrame:
+    """The templates to drop, those of lines that only agree but for their fields included.
+
+    ``lines`` has every text's lines once, ``general`` those that have a template with fields."""
     keys = lines.select("text_id", "template", F.explode(F.array_compact(F.array("template", "first", "last"))).alias("key"))
     shared = keys.select("text_id", "key").distinct().groupBy("key").count().where(F.col("count") >= classes).select("key")
     repeated = keys.join(shared, "key", "left_semi").select("text_id", "template")
-    own = lines.join(repeated, ["text_id", "template"], "left_anti").groupBy("text_id").agg(F.min("template").alias("class"))
-    placed = lines.join(shared.withColumnRenamed("key", "template"), "template", "left_semi")
-    placed = placed.join(own, "text_id", "left").select("template", "words", F.coalesce("class", F.lit(0)).alias("class"))
-    needed = F.when(F.col("words") < short_words, short_classes).otherwise(classes)
-    return placed.distinct().groupBy("template", "words").count().where(F.col("count") >= needed).select("template")
+    own = lines.select("text_id", "template").join(repeated, ["text_id", "template"], "left_anti")
+    own = own.join(general, ["text_id", "template"], "left").groupBy("text_id")
+    own = own.agg(F.min("template").alias("own"), F.min(F.when(F.col("general").isNull(), F.col("template"))).alias("plain"))
+    needed = F.when(F.col("words") < short_words, many_classes).otherwise(classes)
+    placed = lines.select("text_id", "template", needed.alias("needed"), F.lit(False).alias("fields"))
+    placed = placed.join(shared.withColumnRenamed("key", "template"), "template", "left_semi")
+    placed = placed.unionAll(general.select("text_id", "general", F.lit(many_classes), F.lit(True)))
+    class_id = F.coalesce(F.when(F.col("fields"), F.col("plain")).otherwise(F.col("own")), F.lit(0))
+    placed = placed.join(own, "text_id", "left").select("template", "needed", class_id.alias("class"))
+    common = placed.distinct().groupBy("template", "needed").count().where("count >= needed").select("template")
+    common = written_once(common, "common_templates")
+    with_fields = general.join(common.withColumnRenamed("template", "general"), "general", "left_semi").select("template")
+    return common.unionAll(with_fields).distinct()
 
 
 def drop_recurring_lines(
-    documents: DataFrame, classes: int = 3, short_words: int = 5, short_classes: int = 6
+    documents: DataFrame, classes: int = 3, short_words: int = 5, many_classes: int = 6
 ) -> DataFrame:
     """Documents with their recurring lines taken out of ``text``, and ``dropped_lines``, their number.
 
-    A template is dropped from ``classes`` classes of documents on, one of fewer than
-    ``short_words`` words from ``short_classes`` on, as short lines meet by chance.
-    Empty lines stay.  Null and empty texts come back as they are, and so do all other
-    columns.  Repeated rows are treated alike."""
+    A template is dropped from ``classes`` classes of documents on.  Lines of fewer than
+    ``short_words`` words meet by chance, so they need ``many_classes`` and get no fields but
+    numbers; templates with other fields need as many.  Empty lines stay.  Null and empty
+    texts come back as they are, and so do all other columns.  Repeated rows are treated
+    alike.  An empty table gives an empty one."""
     lines = written_once(_lines(documents), "line_templates")
-    dropped = recurring_templates(lines, classes, short_words, short_classes)
+    texts = written_once(lines.drop("doc_id").distinct(), "text_lines")
+    general = written_once(lines_with_fields(documents, texts, classes, short_words), "general_lines")
+    dropped = recurring_templates(texts, general, classes, short_words, many_classes)
     found = lines.join(dropped, "template").groupBy("doc_id").agg(F.collect_set("template").alias("__dropped"))
     found = found.withColumnRenamed("doc_id", "__doc_id")
     joined = documents.join(found, F.col("doc_id").eqNullSafe(F.col("__doc_id")), "left")
