@@ -3,8 +3,8 @@
 A line's template is the line with its variable fields counted as the same.  Words with
 a digit are variable from the start.  For all others the lines are parsed into a tree
 of fixed depth: by number of words, then by leading words.  In a leaf, what few of its
-lines have at a place is a variable field too, as long as most of the line stays fixed:
-'Posted by Anna in Travel' becomes 'Posted by <*> in <*>'.  A template that stands in
+lines have at a place is a variable field too, and lines that agree in most other places
+share the leaf's template: 'Posted by Anna in Travel' becomes 'Posted by <*> in <*>'.  A template that stands in
 documents of several classes is boilerplate and is dropped everywhere.
 
 A document's class is the least of its own lines, those that few other texts share.
@@ -31,9 +31,9 @@ END_WORDS = 6
 LEADING_WORDS = 2
 # A line has at most so many places; in a line of more words, each is a run of words.
 PLACES = 16
-# A leaf's line keeps what this share of the leaf's lines have at the same place, ...
-COMMON = 0.5
-# ... and has a template with fields if this share of its places is kept.
+# What this share of a leaf's lines have at a place belongs to the leaf's template, ...
+COMMON = 0.25
+# ... and so do the lines that agree with it in this share of their places.
 FIXED = 0.6
 
 
@@ -89,7 +89,7 @@ def _places(line: Column) -> Column:
 
 
 def lines_with_fields(documents: DataFrame, lines: DataFrame, least: int, short_words: int) -> DataFrame:
-    """``text_id``, ``template`` and ``general``, the template with fields, of the lines that have one.
+    """``text_id``, ``template`` and ``general``, the template of their leaf, of the lines that agree with one.
 
     ``least`` different lines make a leaf worth a look, and as many must agree at a place
     to fix it.  Only the lines of such leaves are read again."""
@@ -103,11 +103,9 @@ def lines_with_fields(documents: DataFrame, lines: DataFrame, least: int, short_
     placed = members.select("leaf", "leaf_lines", "template", F.size("places").alias("places"), F.explode("places").alias("place")).distinct()
     common = placed.groupBy("leaf", "leaf_lines", "place").agg(F.count("*").alias("held"))
     common = common.where((F.col("held") >= least) & (F.col("held") >= COMMON * F.col("leaf_lines"))).select("leaf", "place")
-    kept = placed.join(common, ["leaf", "place"]).groupBy("leaf", "template", "places")
-    kept = kept.agg(F.count("*").alias("fixed"), F.bit_xor("place").alias("kept")).where(F.col("fixed") >= FIXED * F.col("places"))
-    general = kept.select("template", F.xxhash64("leaf", "kept").alias("general"))
-    shared = general.groupBy("general").count().where(F.col("count") >= least).select("general")
-    return members.select("text_id", "template").join(general.join(shared, "general"), "template")
+    agreeing = placed.join(common, ["leaf", "place"]).groupBy("leaf", "template", "places").agg(F.count("*").alias("fixed"))
+    agreeing = agreeing.where(F.col("fixed") >= FIXED * F.col("places")).select("template", F.col("leaf").alias("general"))
+    return members.select("text_id", "template").join(agreeing, "template")
 
 
 def recurring_templates(
@@ -125,7 +123,8 @@ def recurring_templates(
     needed = F.when(F.col("words") < short_words, many_classes).otherwise(classes)
     placed = lines.select("text_id", "template", needed.alias("needed"), F.lit(False).alias("fields"))
     placed = placed.join(shared.withColumnRenamed("key", "template"), "template", "left_semi")
-    placed = placed.unionAll(general.select("text_id", "general", F.lit(many_classes), F.lit(True)))
+    agreeing = general.select("text_id", F.col("general").alias("template"), F.lit(many_classes).alias("needed"), F.lit(True).alias("fields"))
+    placed = placed.unionByName(agreeing)
     class_id = F.coalesce(F.when(F.col("fields"), F.col("plain")).otherwise(F.col("own")), F.lit(0))
     placed = placed.join(own, "text_id", "left").select("template", "needed", class_id.alias("class"))
     common = placed.distinct().groupBy("template", "needed").count().where("count >= needed").select("template")
@@ -141,12 +140,12 @@ def drop_recurring_lines(
 
     A template is dropped from ``classes`` classes of documents on.  Lines of fewer than
     ``short_words`` words meet by chance, so they need ``many_classes`` and get no fields but
-    numbers; templates with other fields need as many.  Empty lines stay.  Null and empty
+    numbers; templates with other fields need as many, and as many different lines.  Empty lines stay.  Null and empty
     texts come back as they are, and so do all other columns.  Repeated rows are treated
     alike.  An empty table gives an empty one."""
     lines = written_once(_lines(documents), "line_templates")
     texts = written_once(lines.drop("doc_id").distinct(), "text_lines")
-    general = written_once(lines_with_fields(documents, texts, classes, short_words), "general_lines")
+    general = written_once(lines_with_fields(documents, texts, many_classes, short_words), "general_lines")
     dropped = recurring_templates(texts, general, classes, short_words, many_classes)
     found = lines.join(dropped, "template").groupBy("doc_id").agg(F.collect_set("template").alias("__dropped"))
     found = found.withColumnRenamed("doc_id", "__doc_id")
