@@ -11,7 +11,9 @@ A document's class is the least of its own lines, those that few other texts sha
 Copies of a whole text count once, however many there are.  A long line whose first
 or last words recur is a changed copy and no own line, so documents that only repeat
 others, whole or with small changes, have no own line; together they count as one
-class.  For a template with fields, a line that has such a template is no own line either.
+class.  Templates with fields are judged with more care, as changed copies of a document
+agree in them too: a line that has one is no own line either, at least half of a
+document's lines must be its own, and a template needs half as many classes as lines.
 So the lines of a text that was copied many times stay: finding copies of documents is
 another job's work.
 """
@@ -74,9 +76,9 @@ def _lines(documents: DataFrame) -> DataFrame:
         )
 
     lines = F.transform(F.filter(_general(F.col("text")), lambda line: line != ""), known)
-    return documents.select("doc_id", F.xxhash64("text").alias("text_id"), F.explode(F.array_distinct(lines)).alias("line")).select(
-        "doc_id", "text_id", "line.*"
-    )
+    known_lines = documents.select("doc_id", F.xxhash64("text").alias("text_id"), F.array_distinct(lines).alias("lines"))
+    each = known_lines.select("doc_id", "text_id", F.size("lines").alias("text_lines"), F.explode("lines").alias("line"))
+    return each.select("doc_id", "text_id", "text_lines", "line.*")
 
 
 def _places(line: Column) -> Column:
@@ -117,13 +119,15 @@ def recurring_templates(
     keys = lines.select("text_id", "template", F.explode(F.array_compact(F.array("template", "first", "last"))).alias("key"))
     shared = keys.select("text_id", "key").distinct().groupBy("key").count().where(F.col("count") >= classes).select("key")
     repeated = keys.join(shared, "key", "left_semi").select("text_id", "template")
-    own = lines.select("text_id", "template").join(repeated, ["text_id", "template"], "left_anti")
-    own = own.join(general, ["text_id", "template"], "left").groupBy("text_id")
-    own = own.agg(F.min("template").alias("own"), F.min(F.when(F.col("general").isNull(), F.col("template"))).alias("plain"))
+    own = lines.select("text_id", "text_lines", "template").join(repeated, ["text_id", "template"], "left_anti")
+    own = own.join(general, ["text_id", "template"], "left").groupBy("text_id", "text_lines")
+    plain = F.when(F.col("general").isNull(), F.col("template"))
+    own = own.agg(F.min("template").alias("own"), F.when(2 * F.count(plain) >= F.col("text_lines"), F.min(plain)).alias("plain"))
     needed = F.when(F.col("words") < short_words, many_classes).otherwise(classes)
     placed = lines.select("text_id", "template", needed.alias("needed"), F.lit(False).alias("fields"))
     placed = placed.join(shared.withColumnRenamed("key", "template"), "template", "left_semi")
-    agreeing = general.select("text_id", F.col("general").alias("template"), F.lit(many_classes).alias("needed"), F.lit(True).alias("fields"))
+    half = general.groupBy("general").agg(F.greatest(F.lit(many_classes), F.ceil(F.count("*") / 2)).cast("int").alias("needed"))
+    agreeing = general.join(half, "general").select("text_id", F.col("general").alias("template"), "needed", F.lit(True).alias("fields"))
     placed = placed.unionByName(agreeing)
     class_id = F.coalesce(F.when(F.col("fields"), F.col("plain")).otherwise(F.col("own")), F.lit(0))
     placed = placed.join(own, "text_id", "left").select("template", "needed", class_id.alias("class"))
