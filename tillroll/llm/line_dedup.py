@@ -77,7 +77,9 @@ def _lines(documents: DataFrame) -> DataFrame:
 
     lines = F.transform(F.filter(_general(F.col("text")), lambda line: line != ""), known)
     known_lines = documents.select("doc_id", F.xxhash64("text").alias("text_id"), F.array_distinct(lines).alias("lines"))
-    each = known_lines.select("doc_id", "text_id", F.size("lines").alias("text_lines"), F.explode("lines").alias("line"))
+    counted = known_lines.select("doc_id", "text_id", F.size("lines").alias("text_lines"), "lines")
+    # a plain explode adds a filter that parses every text a second time
+    each = counted.select("doc_id", "text_id", "text_lines", F.explode_outer("lines").alias("line")).where("line IS NOT NULL")
     return each.select("doc_id", "text_id", "text_lines", "line.*")
 
 
