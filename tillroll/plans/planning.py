@@ -62,14 +62,23 @@ def stock_transfer_plan(spark: SparkSession, root: str, days: int = 28) -> DataF
 def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of products that share paid orders, with their lift: how many times more often than by chance."""
     t = Tables(spark, root)
-    held = lines_of(paid_orders(t).select("order_id"), t).select("order_id", "product_id").distinct()
-    baskets = held.agg(F.count_distinct("order_id").alias("_baskets"))
-    orders = held.groupBy("product_id").agg(F.count("*").alias("orders"))
-    a = held.select("order_id", F.col("product_id").alias("product_a"))
-    b = held.select("order_id", F.col("product_id").alias("product_b"))
+    # A few bytes of lines grow into many pairs, so each order stays in one of a set number of
+    # partitions, which adaptive execution doesn't merge by their size before the pairs are made.
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    baskets = (
+        t.order_lines.where("quantity >= 1")
+        .select("order_id", "product_id")
+        .repartition(partitions, "order_id")
+        .groupBy("order_id")
+        .agg(F.array_sort(F.collect_set("product_id")).alias("products"))
+        .join(paid_orders(t).select("order_id"), "order_id")
+    )
+    number = baskets.agg(F.count("*").alias("_baskets"))
+    orders = baskets.select(F.explode("products").alias("product_id")).groupBy("product_id").agg(F.count("*").alias("orders"))
+    later = F.slice("products", F.col("place") + 2, F.size("products"))
     together = (
-        a.join(b, "order_id")
-        .where("product_a < product_b")
+        baskets.select("products", F.posexplode("products").alias("place", "product_a"))
+        .select("product_a", F.explode(later).alias("product_b"))
         .groupBy("product_a", "product_b")
         .agg(F.count("*").alias("orders_together"))
     )
@@ -77,7 +86,7 @@ def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
     return (
         together.join(orders.select(F.col("product_id").alias("product_a"), F.col("orders").alias("orders_a")), "product_a")
         .join(orders.select(F.col("product_id").alias("product_b"), F.col("orders").alias("orders_b")), "product_b")
-        .crossJoin(F.broadcast(baskets))
+        .crossJoin(F.broadcast(number))
         .select(
             "product_a", "product_b", "orders_together", "orders_a", "orders_b",
             (F.col("orders_together").cast("double") * F.col("_baskets") / chance).alias("lift"),
