@@ -63,6 +63,24 @@ def test_overlapping_intervals_match_all_pairs(spark):
     assert actual == expected
 
 
+def test_overlapping_intervals_are_paired_in_order_of_time(spark):
+    """Equal intervals count once, and the partners of an interval come sorted, which files store in fewer bytes."""
+    rows = [(1, 600 + i % 25, 630, f"m{i:03d}") for i in range(100)]
+    random.Random(5).shuffle(rows)
+    df = spark.createDataFrame(rows + rows[:40], "day int, s int, e int, who string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        pairs = overlapping_intervals(df, "day", "s", "e", "who").select("who_a", "s_b", "who_b").collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert len(pairs) == 100 * 99 // 2
+    partners = {}
+    for who, start, partner in pairs:
+        partners.setdefault(who, []).append((start, partner))
+    assert all(found == sorted(found) for found in partners.values())
+
+
 def test_previous_in_sequence_matches_lag(spark):
     rng = random.Random(2)
     rows = [(("hot" if i % 2 else f"c{i % 9}"), rng.randint(0, 20), rng.randint(0, 5), i) for i in range(400)]
